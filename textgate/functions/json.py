@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from textgate.functions.strings import EMPTY_STRINGS
+from textgate.functions.strings import empty_strings
 
 # A JSON string token, optionally followed by the colon that makes it an object key.
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+":?'
@@ -58,7 +58,7 @@ def _decode_string_tokens(text: Column) -> Column:
     values = F.filter(tokens, lambda t: ~t.endswith(":"))
     decoded = F.from_json(F.concat(F.lit("["), F.array_join(values, ","), F.lit("]")),
                           "array<string>")
-    return F.coalesce(decoded, EMPTY_STRINGS)
+    return F.coalesce(decoded, empty_strings())
 
 
 def args_strings(payload: Column) -> Column:
@@ -68,7 +68,7 @@ def args_strings(payload: Column) -> Column:
     text = F.get_json_object(payload, "$.args")
     strings = (F.when(kind.isin("OBJECT", "ARRAY"), _decode_string_tokens(text))
                .when(kind == "STRING", F.array(text))
-               .otherwise(EMPTY_STRINGS))
+               .otherwise(empty_strings()))
     return F.when(json_valid(payload), strings)
 
 

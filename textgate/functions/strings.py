@@ -18,16 +18,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def _nonnull(arr: Column) -> Column:
-    return F.coalesce(arr, EMPTY_STRINGS)
+    return F.coalesce(arr, empty_strings())
 
 
 def _concat(parts: list[Column]) -> Column:
     if not parts:
-        return EMPTY_STRINGS
+        return empty_strings()
     if len(parts) == 1:
         return parts[0]
     return F.concat(*parts)
@@ -55,14 +57,14 @@ def string_leaves(col: Column, dtype: T.DataType, deep: bool = True) -> Column:
         return _nonnull(_collection(values, dtype.valueType, deep))
     if isinstance(dtype, T.ArrayType):
         return _nonnull(_collection(col, dtype.elementType, deep))
-    return EMPTY_STRINGS
+    return empty_strings()
 
 
 def _collection(arr: Column, elem: T.DataType, deep: bool) -> Column:
     if isinstance(elem, T.StringType):
         return arr
     if not deep or not _has_strings(elem):
-        return EMPTY_STRINGS
+        return empty_strings()
     return F.flatten(F.transform(arr, lambda x: _nonnull(string_leaves(x, elem, deep=True))))
 
 

@@ -32,20 +32,24 @@ from textgate.sources.plugins import (
     route_bindings,
 )
 
-_TRUE = F.lit(True)
-_FALSE = F.lit(False)
+def _true() -> Column:
+    return F.lit(True)
+
+
+def _false() -> Column:
+    return F.lit(False)
 
 
 def _any(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, cols) if cols else _FALSE
+    return reduce(lambda a, b: a | b, cols) if cols else _false()
 
 
 def _all(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, cols) if cols else _TRUE
+    return reduce(lambda a, b: a & b, cols) if cols else _true()
 
 
 def _member(col: Column, ids: tuple[str, ...]) -> Column:
-    return F.coalesce(col.isin(list(ids)), _FALSE)
+    return F.coalesce(col.isin(list(ids)), _false())
 
 
 def request_condition(cond: Condition) -> Column:
@@ -63,17 +67,17 @@ def request_condition(cond: Condition) -> Column:
 def tool_condition(cond: Condition) -> Column:
     """Tool calls carry only a server id: a condition naming prompts or tenants never holds."""
     if cond.prompts or cond.tenant_ids:
-        return _FALSE
+        return _false()
     if cond.server_ids:
         return _member(F.col("server_id"), cond.server_ids)
-    return _TRUE
+    return _true()
 
 
 def scope_column(spec: PluginSpec, condition: Callable[[Condition], Column],
                  paths: dict[str, set[str]] | None = None,
                  route: Column | None = None) -> Column:
     """Conditions null or empty, or some condition holds; and the route rule when bound."""
-    scope = _TRUE if not spec.conditions else _any([condition(c) for c in spec.conditions])
+    scope = _true() if not spec.conditions else _any([condition(c) for c in spec.conditions])
     if paths is not None and route is not None and spec.name in paths:
         scope = scope & _member(route, tuple(sorted(paths[spec.name])))
     return scope

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from textgate.functions.json import args_members, args_strings, json_invalid
 from textgate.functions.match import Matcher
-from textgate.functions.strings import EMPTY_STRINGS, string_leaves
+from textgate.functions.strings import empty_strings, string_leaves
 from textgate.functions.verdict import (
     ACCEPTED,
     INVALID,
@@ -31,7 +31,7 @@ from textgate.sources.tables import TOOL_ARGUMENTS
 
 def request_strings(args: str = "args") -> Column:
     """Values of a ``map<string,string>`` column in stored order; empty for a null map."""
-    return F.coalesce(F.map_values(F.col(args)), EMPTY_STRINGS)
+    return F.coalesce(F.map_values(F.col(args)), empty_strings())
 
 
 def request_text(key: str = "text", args: str = "args") -> Column:
@@ -74,14 +74,14 @@ def first_blocked_key(keys: Column, values: Column, matcher: Matcher) -> Column:
 def first_blocked_arg(matcher: Matcher, args: str = "args") -> Column:
     """First key of the ``args`` map, in stored order, whose value hits the list."""
     m = F.col(args)
-    return first_blocked_key(F.coalesce(F.map_keys(m), EMPTY_STRINGS), request_strings(args),
+    return first_blocked_key(F.coalesce(F.map_keys(m), empty_strings()), request_strings(args),
                              matcher)
 
 
 def payload_verdict(payload: Column, matcher: Matcher) -> dict[str, Column]:
     """decision ('accepted', 'rejected', 'invalid'), continue_processing and code of a payload."""
     invalid = json_invalid(payload)
-    blocked = ~invalid & F.coalesce(matcher.hit(F.coalesce(args_strings(payload), EMPTY_STRINGS)),
+    blocked = ~invalid & F.coalesce(matcher.hit(F.coalesce(args_strings(payload), empty_strings())),
                                     F.lit(False))
     decision = (F.when(invalid, F.lit(INVALID)).when(blocked, F.lit(REJECTED))
                 .otherwise(F.lit(ACCEPTED)))
