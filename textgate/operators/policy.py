@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 from textgate.functions.match import BroadcastLimits, Matcher, WordList
 from textgate.sources.plugins import (
     Condition,
+    PluginConfig,
     PluginSpec,
     active_specs,
-    compile_lists,
     plugin_paths,
-    plugin_specs,
-    plugin_terms,
     route_bindings,
 )
 
@@ -98,16 +96,12 @@ class Policy:
              limits: BroadcastLimits | None = None) -> "Policy":
         from textgate.sources.plugins import PROMPT_HOOK
 
-        specs_all = plugin_specs(plugins)
+        config = PluginConfig.load(plugins, limits)
         if include_disabled:
-            specs = [s for s in specs_all if hook in s.hooks and s.valid]
+            specs = [s for s in config.specs if hook in s.hooks and s.valid]
         else:
-            specs = active_specs(specs_all, hook)
-        names = [s.name for s in specs]
-        compiled, large = compile_lists(plugin_terms(plugins), names, limits)
-        if large:
-            raise ValueError(f"lists {large} exceed the broadcast bound")
-        lists = {wl.name: wl for wl in compiled}
+            specs = active_specs(config.specs, hook)
+        lists = {s.name: config.word_list(s.name) for s in specs}
         paths = plugin_paths(route_bindings(routes)) if routes is not None else None
         condition = request_condition if hook == PROMPT_HOOK else tool_condition
         return Policy(specs, lists, paths, condition)

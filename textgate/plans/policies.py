@@ -23,10 +23,9 @@ from textgate.sources.gated import read_gated, write_gated
 from textgate.sources.plugins import (
     PROMPT_HOOK,
     TOOL_HOOK,
+    PluginConfig,
     active_specs,
-    compile_lists,
     invalid_plugins,
-    plugin_specs,
     plugin_terms,
     read_plugins,
     read_routes,
@@ -47,10 +46,8 @@ def _tools(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prompt_policy(spark: SparkSession, base: str, include_disabled: bool = False) -> Policy:
-    plugins = read_plugins(spark, base)
-    for r in invalid_plugins(plugins).collect():
-        log.warning("plugin %s refused: %s", r["list_name"], r["reason"])
-    return Policy.load(spark, plugins, read_routes(spark, base), PROMPT_HOOK,
+    """Active prompt-hook plugins with their lists and route bindings (refused ones logged)."""
+    return Policy.load(spark, read_plugins(spark, base), read_routes(spark, base), PROMPT_HOOK,
                        include_disabled=include_disabled)
 
 
@@ -204,12 +201,9 @@ def policy_mode(spark: SparkSession, base: str) -> DataFrame:
 def _all_lists(spark: SparkSession, base: str):
     """Every loadable list, whatever its mode, hooks or conditions, with its kind's rules."""
     plugins = read_plugins(spark, base)
-    specs = [s for s in plugin_specs(plugins) if s.valid]
-    names = sorted(s.name for s in specs)
-    compiled, large = compile_lists(plugin_terms(plugins), names)
-    if large:
-        raise ValueError(f"lists {large} exceed the broadcast bound")
-    return plugins, compiled
+    config = PluginConfig.load(plugins)
+    names = sorted(s.name for s in config.specs if s.valid)
+    return plugins, [config.word_list(n) for n in names]
 
 
 def _list_array(hits: dict) -> F.Column:
@@ -278,7 +272,7 @@ def route_plugin_bindings(spark: SparkSession, base: str) -> DataFrame:
     """Per configured route: the ordered walk of candidate prompt-hook plugins that may run on
     it, and the listed names that match no plugin. Conditions are not considered here."""
     plugins = read_plugins(spark, base)
-    specs = plugin_specs(plugins)
+    specs = PluginConfig.load(plugins).specs
     known = sorted({s.name for s in specs})
     candidates = active_specs(specs, PROMPT_HOOK)
     routes = read_routes(spark, base)

@@ -150,31 +150,90 @@ def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_CONFIG_ROWS) ->
     return rows
 
 
-def plugin_specs(plugins: DataFrame) -> list[PluginSpec]:
-    """Plugin metadata on the driver, words excluded; ordered by priority (null as 100), name."""
-    bad = F.exists(F.coalesce(F.col("config.words"), F.array().cast("array<string>")),
-                   lambda w: w.isNull() | (w == ""))
-    meta = plugins.select(
-        "name", "kind", "mode", "priority", "hooks", "conditions",
-        case_sensitive_kind(F.col("kind")).alias("cs"),
-        deep_kind(F.col("kind")).alias("deep"),
-        (~bad).alias("valid"),
-    )
-    specs = []
-    for r in _bounded_collect(meta, "guard_plugins"):
-        conds = tuple(
-            Condition(tuple(c["prompts"] or ()), tuple(c["server_ids"] or ()),
-                      tuple(c["tenant_ids"] or ()))
-            for c in (r["conditions"] or ()) if c is not None
+def _first_seen(words) -> tuple[str, ...]:
+    seen: dict[str, None] = {}
+    for w in words:
+        seen.setdefault(w, None)
+    return tuple(seen)
+
+
+@dataclass
+class PluginConfig:
+    """Plugin entries on the driver: metadata of every plugin and the normalised words of the
+    loadable lists within the broadcast bound, read in one pass over the plugin table.
+
+    Words are lowercased by Spark (the same ``lower`` that is applied to the text) before they
+    are collected, and only for lists whose size is within the bound; larger lists are named in
+    ``large`` and stay in the terms table.
+    """
+
+    specs: list[PluginSpec]
+    raw_words: dict[str, tuple[str, ...]]
+    lower_words: dict[str, tuple[str, ...]]
+    large: set[str]
+
+    @staticmethod
+    def load(plugins: DataFrame, limits: BroadcastLimits | None = None) -> "PluginConfig":
+        limits = limits or BroadcastLimits()
+        words = F.coalesce(F.col("config.words"), F.array().cast("array<string>"))
+        n_terms = F.size(words)
+        n_chars = F.aggregate(words, F.lit(0).cast("bigint"),
+                              lambda acc, w: acc + F.coalesce(F.length(w), F.lit(0)))
+        valid = ~F.exists(words, lambda w: w.isNull() | (w == ""))
+        admitted = valid & (n_terms <= limits.max_terms) & (n_chars <= limits.max_chars)
+        meta = plugins.select(
+            "name", "kind", "mode", "priority", "hooks", "conditions",
+            case_sensitive_kind(F.col("kind")).alias("cs"),
+            deep_kind(F.col("kind")).alias("deep"),
+            valid.alias("valid"),
+            F.when(admitted, words).alias("words"),
+            F.when(admitted, F.transform(words, lambda w: F.lower(w))).alias("lower_words"),
         )
-        prio = DEFAULT_PRIORITY if r["priority"] is None else int(r["priority"])
-        specs.append(PluginSpec(r["name"], r["kind"], r["mode"], prio, tuple(r["hooks"] or ()),
-                                conds, bool(r["cs"]), bool(r["deep"]), bool(r["valid"])))
-    specs.sort(key=lambda s: (s.priority, s.name))
-    for s in specs:
+        specs, raw, low, large = [], {}, {}, set()
+        for r in _bounded_collect(meta, "guard_plugins"):
+            conds = tuple(
+                Condition(tuple(c["prompts"] or ()), tuple(c["server_ids"] or ()),
+                          tuple(c["tenant_ids"] or ()))
+                for c in (r["conditions"] or ()) if c is not None
+            )
+            prio = DEFAULT_PRIORITY if r["priority"] is None else int(r["priority"])
+            specs.append(PluginSpec(r["name"], r["kind"], r["mode"], prio,
+                                    tuple(r["hooks"] or ()), conds, bool(r["cs"]),
+                                    bool(r["deep"]), bool(r["valid"])))
+            if r["valid"] and r["words"] is None:
+                large.add(r["name"])
+            elif r["valid"]:
+                raw[r["name"]] = _first_seen(r["words"])
+                low[r["name"]] = _first_seen(r["lower_words"])
+        specs.sort(key=lambda s: (s.priority, s.name))
+        for s in specs:
+            if not s.valid:
+                log.warning("plugin %s refused: its word list holds a null or empty term", s.name)
+        return PluginConfig(specs, raw, low, large)
+
+    def spec(self, name: str) -> PluginSpec:
+        for s in self.specs:
+            if s.name == name:
+                return s
+        raise KeyError(f"no plugin named {name!r}")
+
+    def word_list(self, name: str, case_sensitive: bool | None = None) -> WordList:
+        """The normalised list of plugin ``name``; the kind's case rule unless overridden."""
+        from textgate.functions.match import InvalidTermsError
+
+        s = self.spec(name)
         if not s.valid:
-            log.warning("plugin %s refused: its word list holds a null or empty term", s.name)
-    return specs
+            raise InvalidTermsError(f"Invalid patterns: list {name!r} holds a null or empty term")
+        if name in self.large:
+            raise ValueError(f"list {name!r} exceeds the broadcast bound; use the distributed join")
+        cs = s.case_sensitive if case_sensitive is None else case_sensitive
+        terms = self.raw_words[name] if cs else self.lower_words[name]
+        return WordList(name, terms, cs, s.deep)
+
+
+def plugin_specs(plugins: DataFrame) -> list[PluginSpec]:
+    """Plugin metadata on the driver; ordered by priority (null as 100), then name."""
+    return PluginConfig.load(plugins).specs
 
 
 def active_specs(specs: list[PluginSpec], hook: str) -> list[PluginSpec]:
@@ -197,44 +256,6 @@ def plugin_paths(bindings: dict[str, list[str]]) -> dict[str, set[str]]:
     return out
 
 
-def compile_lists(terms: DataFrame, names: list[str] | None = None,
-                  limits: BroadcastLimits | None = None) -> tuple[list[WordList], list[str]]:
-    """Collect the terms of the named lists to the driver, for lists within the broadcast bound.
-
-    Returns the compiled lists (in ``names`` order; lists without terms come back empty) and the
-    names of lists too large to collect, which must be matched with the distributed join.
-    """
-    limits = limits or BroadcastLimits()
-    t = terms if names is None else terms.where(F.col("list_name").isin(list(names)))
-    sizes = {r["list_name"]: (r["n"], r["chars"], r["cs"], r["deep"])
-             for r in t.groupBy("list_name").agg(
-                 F.count(F.lit(1)).alias("n"), F.sum(F.length("term")).alias("chars"),
-                 F.first("case_sensitive").alias("cs"), F.first("deep").alias("deep")).collect()}
-    total_terms, total_chars = 0, 0
-    small, large = [], []
-    for name, (n, chars, _, _) in sorted(sizes.items(), key=lambda kv: kv[1][0]):
-        if limits.admits(total_terms + n, total_chars + (chars or 0)):
-            total_terms += n
-            total_chars += chars or 0
-            small.append(name)
-        else:
-            large.append(name)
-    by_list: dict[str, list[str]] = {n: [] for n in small}
-    if small:
-        rows = (t.where(F.col("list_name").isin(small))
-                .select("list_name", "term_pos", "term").collect())
-        for r in sorted(rows, key=lambda r: (r["list_name"], r["term_pos"])):
-            by_list[r["list_name"]].append(r["term"])
-    wanted = list(names) if names is not None else sorted(sizes)
-    compiled = []
-    for n in wanted:
-        if n in large:
-            continue
-        cs, deep = (sizes[n][2], sizes[n][3]) if n in sizes else (False, True)
-        compiled.append(WordList(n, tuple(by_list.get(n, ())), bool(cs), bool(deep)))
-    return compiled, large
-
-
 def load_list(spark: SparkSession, base: str, name: str, case_sensitive: bool | None = None,
               limits: BroadcastLimits | None = None) -> WordList:
     """The word list of plugin ``name``, validated and normalised.
@@ -243,16 +264,5 @@ def load_list(spark: SparkSession, base: str, name: str, case_sensitive: bool |
     given and ``False`` lowercases them, whatever the kind. Raises ``InvalidTermsError`` when the
     list holds a null or empty term, ``KeyError`` when no plugin has that name.
     """
-    from textgate.functions.match import InvalidTermsError
-
     plugins = read_plugins(spark, base).where(F.col("name") == name)
-    specs = plugin_specs(plugins)
-    if not specs:
-        raise KeyError(f"no plugin named {name!r}")
-    if not specs[0].valid:
-        raise InvalidTermsError(f"Invalid patterns: list {name!r} holds a null or empty term")
-    compiled, large = compile_lists(plugin_terms(plugins, case_sensitive), [name], limits)
-    if large:
-        raise ValueError(f"list {name!r} exceeds the broadcast bound; use the distributed join")
-    cs = specs[0].case_sensitive if case_sensitive is None else case_sensitive
-    return WordList(name, compiled[0].terms, cs, specs[0].deep)
+    return PluginConfig.load(plugins, limits).word_list(name, case_sensitive)
