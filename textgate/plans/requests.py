@@ -8,16 +8,17 @@ to one row per ``request_id``; the wide ``args`` map is never shuffled for that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.functions.match import Matcher
+from textgate.functions.match import BroadcastLimits, Matcher
 from textgate.functions.verdict import VIOLATION_CODE, verdict_columns
 from textgate.operators.delivery import late_arrivals, per_request, redeliveries
+from textgate.operators.large_lists import flag_by_join
 from textgate.operators.screen import first_blocked_arg, request_strings, request_text, screen
 from textgate.session import fresh_dir
 from textgate.sources.gated import read_gated, write_gated
-from textgate.sources.plugins import load_list
+from textgate.sources.plugins import PluginConfig, load_list, plugin_terms, read_plugins
 from textgate.sources.tables import read_table
 
 CORE = "wordlist_core"
@@ -96,11 +97,29 @@ def screen_exact_case_fields(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def flag_large_list(spark: SparkSession, base: str, strategy: str = "auto") -> DataFrame:
+def flag_list(spark: SparkSession, base: str, df: DataFrame, key: list[str], strings: Column,
+              name: str, strategy: str = "auto",
+              limits: BroadcastLimits | None = None) -> DataFrame:
+    """``df`` with ``blocked``: does some string hit plugin ``name``'s list?
+
+    A list within the broadcast bound is matched in the scan (native expressions or the
+    automaton); a larger one stays a DataFrame and is matched with the distributed join, which
+    needs ``key`` to tell rows apart."""
+    plugins = read_plugins(spark, base).where(F.col("name") == name)
+    config = PluginConfig.load(plugins, limits)
+    if name in config.large:
+        terms = plugin_terms(plugins).where(F.col("list_name") == name)
+        return flag_by_join(df, key, strings, terms, config.spec(name).case_sensitive)
+    m = Matcher(spark, [config.word_list(name)], strategy=strategy, limits=limits or BroadcastLimits())
+    return df.withColumn("blocked", m.hit(strings))
+
+
+def flag_large_list(spark: SparkSession, base: str, strategy: str = "auto",
+                    limits: BroadcastLimits | None = None) -> DataFrame:
     """Screen every request against the bulk list (thousands of terms), reading each value once."""
-    m = list_matcher(spark, base, BULK, strategy=strategy)
-    flagged = requests(spark, base).select("request_id", m.hit(request_strings()).alias("blocked"))
-    return per_request(flagged, "request_id", {"blocked": F.max})
+    rows = requests(spark, base).select("request_id", "args")
+    flagged = flag_list(spark, base, rows, ["request_id"], request_strings(), BULK, strategy, limits)
+    return per_request(flagged.select("request_id", "blocked"), "request_id", {"blocked": F.max})
 
 
 def case_mode_disagreements(spark: SparkSession, base: str) -> DataFrame:

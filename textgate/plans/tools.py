@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from textgate.operators.delivery import per_request
 from textgate.operators.screen import request_strings, screen, tool_strings
-from textgate.plans.requests import BULK, CORE, list_matcher, requests
+from textgate.functions.match import BroadcastLimits
+from textgate.plans.requests import BULK, CORE, flag_list, list_matcher, requests
 from textgate.session import fresh_dir
 from textgate.sources.gated import read_gated, write_gated
 from textgate.sources.tables import read_table
@@ -33,11 +34,13 @@ def flag_tool_arguments_flat(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def flag_large_list_tools(spark: SparkSession, base: str, strategy: str = "auto") -> DataFrame:
+def flag_large_list_tools(spark: SparkSession, base: str, strategy: str = "auto",
+                          limits: BroadcastLimits | None = None) -> DataFrame:
     """Deep screen of every call against the bulk list of thousands of terms."""
-    m = list_matcher(spark, base, BULK, strategy=strategy)
-    return tools(spark, base).select("invocation_id", "tool_name",
-                                     m.hit(tool_strings(deep=True)).alias("blocked"))
+    rows = tools(spark, base).select("invocation_id", "tool_name", "arguments")
+    flagged = flag_list(spark, base, rows, ["invocation_id"], tool_strings(deep=True), BULK,
+                        strategy, limits)
+    return flagged.select("invocation_id", "tool_name", "blocked")
 
 
 def screened_tools(spark: SparkSession, base: str) -> DataFrame:
