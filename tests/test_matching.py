@@ -104,7 +104,7 @@ def test_numbers_never_match(spark):
     assert df.select(any_match(s, ["512", "true"]).alias("b")).collect()[0]["b"] is False
 
 
-_alphabet = st.sampled_from(list("abAB zΣσςİiß.") + ["́"])
+_alphabet = st.sampled_from(list("abAB zΣσςİiß.") + ["́", "\x00", "\x01"])
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -52,3 +52,13 @@ def test_tool_strings_skip_numbers(spark, sf0001):
 def test_reports_reduce_before_grouping(spark, sf0001):
     plan = _plan(policies.rejection_rate_by_prompt(spark, sf0001))
     assert "partial_" in plan
+
+
+def test_native_match_is_compiled(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(requests.flag_text(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    match_lines = [line for line in plan.splitlines() if "Contains(" in line]
+    assert match_lines and all(line.lstrip(" +-:").startswith("*(") for line in match_lines)

@@ -5,14 +5,20 @@ ignore case compare the Unicode lowercase of both sides (Spark's ``lower``, whic
 default mapping: 'İ' becomes 'i' plus U+0307, a final 'Σ' becomes 'ς'); there is no case folding,
 trimming or normalisation, and no word boundaries or regex.
 
-Two strategies compute the same booleans from an ``array<string>`` column:
+Strings are tested one by one, yet the work is done on a single string per row: the strings are
+joined with a separator character that occurs in no term (chosen at plan time), so no match can
+cross from one string into the next, and the joined text is lowercased once. The separator is a
+control character, which is neither cased nor case-ignorable, so lowercasing the joined text
+gives the same characters as lowercasing each string alone (a final sigma stays final).
 
-* ``native``: one ``exists`` over the strings with an OR of ``contains`` per term. It stays
-  inside whole-stage code generation and is the fastest choice for short lists.
-* ``automaton``: a single Aho-Corasick pass per string in an Arrow-batched ``pandas_udf``. The
-  term set is shipped once per executor as a broadcast variable, so the cost per string does not
-  grow with the number of terms. All lists of one case mode share one automaton whose outputs
-  name the lists each term belongs to, so several lists cost one pass over the text.
+Two strategies compute the same booleans:
+
+* ``native``: ``contains`` of each term on the joined text, ORed. Plain expressions, compiled
+  by whole-stage code generation; the fastest choice for short lists.
+* ``automaton``: a single Aho-Corasick pass over the joined text in an Arrow-batched
+  ``pandas_udf``. The term set is shipped once per executor as a broadcast variable, so the cost
+  per row does not grow with the number of terms. All lists of one case mode share one automaton
+  whose outputs name the lists each term belongs to, so several lists cost one pass.
 
 ``strategy="auto"`` picks native up to ``native_max_terms`` terms per case mode and the automaton
 above that. Term sets are bounded before they are broadcast (see ``BroadcastLimits``); lists over
@@ -93,6 +99,35 @@ def lowered(strings: Column) -> Column:
     return F.transform(strings, lambda s: F.lower(s))
 
 
+# Candidate separators: control characters, never cased and never case-ignorable.
+_SEPARATORS = [chr(c) for c in range(0x00, 0x20)]
+
+
+def separator_for(terms: Iterable[str]) -> str | None:
+    """A separator character that occurs in none of ``terms`` (None if every candidate does)."""
+    used = set()
+    for t in terms:
+        used.update(ch for ch in t if ch < " ")
+    for sep in _SEPARATORS:
+        if sep not in used:
+            return sep
+    return None
+
+
+def joined(strings: Column, sep: str, case_sensitive: bool) -> Column:
+    """The strings joined by ``sep`` (nulls skipped), lowercased unless ``case_sensitive``."""
+    text = F.array_join(strings, sep)
+    return text if case_sensitive else F.lower(text)
+
+
+def native_contains(text: Column, terms: Sequence[str]) -> Column:
+    """True when ``text`` contains some term; never null."""
+    if not terms:
+        return F.lit(False)
+    return F.coalesce(reduce(lambda a, b: a | b, [text.contains(F.lit(t)) for t in terms]),
+                      F.lit(False))
+
+
 def _any_term(s: Column, terms: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [s.contains(F.lit(t)) for t in terms])
 
@@ -146,17 +181,14 @@ def _automaton(bc, token: str) -> object:
     return auto
 
 
-def _lists_hit(auto, arr, n_lists: int) -> list[int]:
+def _lists_hit(auto, text, n_lists: int) -> list[int]:
     found: set[int] = set()
-    if arr is None:
+    if not text:
         return []
-    for s in arr:
-        if not s:
-            continue
-        for _, owners in auto.iter(s):
-            found.update(owners)
-            if len(found) == n_lists:
-                return sorted(found)
+    for _, owners in auto.iter(text):
+        found.update(owners)
+        if len(found) == n_lists:
+            break
     return sorted(found)
 
 
@@ -173,8 +205,8 @@ def _lists_udf(bc, token: str, n_lists: int):
     @F.pandas_udf("array<int>")
     def lists_hit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         auto = _automaton(bc, token)
-        for arrays in batches:
-            yield arrays.map(lambda arr: _lists_hit(auto, arr, n_lists))
+        for texts in batches:
+            yield texts.map(lambda text: _lists_hit(auto, text, n_lists))
 
     return lists_hit
 
@@ -253,14 +285,20 @@ class Matcher:
             group = self._mode_lists(case_sensitive)
             if not group:
                 continue
-            arr = strings if case_sensitive else lowered(strings)
+            sep = separator_for(t for wl in group for t in wl.terms)
+            if sep is None:
+                arr = strings if case_sensitive else lowered(strings)
+                for wl in group:
+                    out[wl.name] = native_any(arr, wl.terms)
+                continue
+            text = joined(strings, sep, case_sensitive)
             if self.uses_automaton(case_sensitive):
-                found = _lists_udf(*self._broadcast(case_sensitive), len(group))(arr)
+                found = _lists_udf(*self._broadcast(case_sensitive), len(group))(text)
                 for i, wl in enumerate(group):
                     out[wl.name] = F.array_contains(found, F.lit(i)) if wl.terms else F.lit(False)
             else:
                 for wl in group:
-                    out[wl.name] = native_any(arr, wl.terms)
+                    out[wl.name] = native_contains(text, wl.terms)
         return {wl.name: out[wl.name] for wl in self.lists}
 
     def hit(self, strings: Column) -> Column:
