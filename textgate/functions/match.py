@@ -13,8 +13,8 @@ gives the same characters as lowercasing each string alone (a final sigma stays
 
 Two strategies compute the same booleans:
 
-* ``native``: ``contains`` of each term on the joined text, ORed. Plain expressions, compiled
-  by whole-stage code generation; the fastest choice for short lists.
+* ``native``: ``contains`` of each term on the joined text, ORed, with the text computed once
+  per row; the fastest choice for short lists.
 * ``automaton``: a single Aho-Corasick pass over the joined text in an Arrow-batched
   ``pandas_udf``. The term set is shipped once per executor as a broadcast variable, so the cost
   per row does not grow with the number of terms. All lists of one case mode share one automaton
@@ -121,11 +121,16 @@ def joined(strings: Column, sep: str, case_sensitive: bool) -> Column:
 
 
 def native_contains(text: Column, terms: Sequence[str]) -> Column:
-    """True when ``text`` contains some term; never null."""
+    """True when ``text`` contains some term; never null.
+
+    The text is bound once as the single element of an array, so however many terms are
+    tested, the expression producing it (which may parse JSON) is evaluated once per row.
+    """
     if not terms:
         return F.lit(False)
-    return F.coalesce(reduce(lambda a, b: a | b, [text.contains(F.lit(t)) for t in terms]),
-                      F.lit(False))
+    if len(terms) == 1:
+        return F.coalesce(text.contains(F.lit(terms[0])), F.lit(False))
+    return F.coalesce(F.exists(F.array(text), lambda t: _any_term(t, terms)), F.lit(False))
 
 
 def _any_term(s: Column, terms: Sequence[str]) -> Column:
