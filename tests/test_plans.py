@@ -64,3 +64,12 @@ def test_match_text_is_built_once(spark, sf0001):
     assert plan.count("array_join(") == 1
     plan = _plan(requests.screened_requests(spark, sf0001, strategy="native"))
     assert plan.count("array_join(") == 1
+
+
+def test_gate_filters_partition_the_input(spark, odd):
+    from textgate.operators.screen import accepted, rejected
+
+    screened = requests.screened_requests(spark, odd)
+    n = read_table(spark, odd, "prompt_requests").count()
+    a, r = accepted(screened).count(), rejected(screened).count()
+    assert a + r == n and r == requests.rejected_prompt_requests(spark, odd).count() > 0

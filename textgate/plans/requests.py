@@ -15,7 +15,13 @@ from textgate.functions.match import BroadcastLimits, Matcher
 from textgate.functions.verdict import VIOLATION_CODE, verdict_columns
 from textgate.operators.delivery import late_arrivals, per_request, redeliveries
 from textgate.operators.large_lists import flag_by_join
-from textgate.operators.screen import first_blocked_arg, request_strings, request_text, screen
+from textgate.operators.screen import (
+    first_blocked_arg,
+    rejected,
+    request_strings,
+    request_text,
+    screen,
+)
 from textgate.session import fresh_dir
 from textgate.sources.gated import read_gated, write_gated
 from textgate.sources.plugins import PluginConfig, load_list, plugin_terms, read_plugins
@@ -81,6 +87,12 @@ def screen_prompt_requests(spark: SparkSession, base: str, out: str | None = Non
     return read_gated(spark, out, screened.schema)
 
 
+def rejected_prompt_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Only the deliveries the core list rejects, every column unchanged (the accepted ones are
+    ``accepted(screened_requests(...))``; together the two partition the input)."""
+    return rejected(screened_requests(spark, base))
+
+
 def screen_exact_case_fields(spark: SparkSession, base: str) -> DataFrame:
     """Exact-case screen of every top-level argument with the legal list taken as given,
     reporting the first blocked key as the exact-case plugin kind does."""
