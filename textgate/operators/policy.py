@@ -91,21 +91,30 @@ class Policy:
     condition: Callable[[Condition], Column]
 
     @staticmethod
-    def load(spark: SparkSession, plugins: DataFrame, routes: DataFrame | None, hook: str,
-             include_disabled: bool = False,
-             limits: BroadcastLimits | None = None) -> "Policy":
+    def from_config(config: PluginConfig, bindings: dict[str, list[str]] | None, hook: str,
+                    include_disabled: bool = False) -> "Policy":
+        """The plugins of ``hook`` (active ones unless ``include_disabled``), with their lists;
+        ``bindings`` (path -> plugin names) apply the route rule when given."""
         from textgate.sources.plugins import PROMPT_HOOK
 
-        config = PluginConfig.load(plugins, limits)
         if include_disabled:
             specs = [s for s in config.specs if hook in s.hooks and s.valid]
         else:
             specs = active_specs(config.specs, hook)
         lists = {s.name: config.word_list(s.name) for s in specs}
-        paths = plugin_paths(route_bindings(routes)) if routes is not None else None
+        paths = plugin_paths(bindings) if bindings is not None else None
         condition = request_condition if hook == PROMPT_HOOK else tool_condition
         return Policy(specs, lists, paths, condition)
 
+    @staticmethod
+    def load(spark: SparkSession, plugins: DataFrame, routes: DataFrame | None, hook: str,
+             include_disabled: bool = False,
+             limits: BroadcastLimits | None = None) -> "Policy":
+        """As ``from_config``, reading the plugin and route tables given as DataFrames."""
+        bindings = route_bindings(routes) if routes is not None else None
+        return Policy.from_config(PluginConfig.load(plugins, limits), bindings, hook,
+                                  include_disabled)
+
     def scopes(self, route: Column | None = None) -> dict[str, Column]:
         return {s.name: scope_column(s, self.condition, self.paths, route) for s in self.specs}
 

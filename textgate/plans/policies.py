@@ -23,13 +23,13 @@ from textgate.sources.gated import read_gated, write_gated
 from textgate.sources.plugins import (
     PROMPT_HOOK,
     TOOL_HOOK,
-    PluginConfig,
     active_specs,
     invalid_plugins,
+    plugin_config,
     plugin_terms,
     read_plugins,
     read_routes,
-    route_bindings,
+    routes_config,
     terms_validation_report as _terms_report,
 )
 from textgate.sources.tables import read_table
@@ -47,8 +47,8 @@ def _tools(spark: SparkSession, base: str) -> DataFrame:
 
 def prompt_policy(spark: SparkSession, base: str, include_disabled: bool = False) -> Policy:
     """Active prompt-hook plugins with their lists and route bindings (refused ones logged)."""
-    return Policy.load(spark, read_plugins(spark, base), read_routes(spark, base), PROMPT_HOOK,
-                       include_disabled=include_disabled)
+    return Policy.from_config(plugin_config(spark, base), routes_config(spark, base),
+                              PROMPT_HOOK, include_disabled=include_disabled)
 
 
 def _request_columns(spark: SparkSession, policy: Policy):
@@ -200,10 +200,9 @@ def policy_mode(spark: SparkSession, base: str) -> DataFrame:
 
 def _all_lists(spark: SparkSession, base: str):
     """Every loadable list, whatever its mode, hooks or conditions, with its kind's rules."""
-    plugins = read_plugins(spark, base)
-    config = PluginConfig.load(plugins)
+    config = plugin_config(spark, base)
     names = sorted(s.name for s in config.specs if s.valid)
-    return plugins, [config.word_list(n) for n in names]
+    return read_plugins(spark, base), [config.word_list(n) for n in names]
 
 
 def _list_array(hits: dict) -> F.Column:
@@ -244,7 +243,7 @@ def list_hit_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tool_policy(spark: SparkSession, base: str) -> Policy:
-    return Policy.load(spark, read_plugins(spark, base), None, TOOL_HOOK)
+    return Policy.from_config(plugin_config(spark, base), None, TOOL_HOOK)
 
 
 def tool_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None) -> DataFrame:
@@ -271,12 +270,11 @@ def enforce_tool_plugins(spark: SparkSession, base: str) -> DataFrame:
 def route_plugin_bindings(spark: SparkSession, base: str) -> DataFrame:
     """Per configured route: the ordered walk of candidate prompt-hook plugins that may run on
     it, and the listed names that match no plugin. Conditions are not considered here."""
-    plugins = read_plugins(spark, base)
-    specs = PluginConfig.load(plugins).specs
+    specs = plugin_config(spark, base).specs
     known = sorted({s.name for s in specs})
     candidates = active_specs(specs, PROMPT_HOOK)
     routes = read_routes(spark, base)
-    bound = {n for names in route_bindings(routes).values() for n in names}
+    bound = {n for names in routes_config(spark, base).values() for n in names}
     plugins_col = F.coalesce(F.col("plugins"), F.array().cast("array<string>"))
     if candidates:
         cand = F.array(*[F.struct(F.lit(s.name).alias("name"), F.lit(s.name in bound).alias("bound"))

@@ -24,7 +24,7 @@ from textgate.operators.screen import (
 )
 from textgate.session import fresh_dir
 from textgate.sources.gated import read_gated, write_gated
-from textgate.sources.plugins import PluginConfig, load_list, plugin_terms, read_plugins
+from textgate.sources.plugins import load_list, plugin_config, plugin_terms, read_plugins
 from textgate.sources.tables import read_table
 
 CORE = "wordlist_core"
@@ -117,9 +117,9 @@ def flag_list(spark: SparkSession, base: str, df: DataFrame, key: list[str], str
     A list within the broadcast bound is matched in the scan (native expressions or the
     automaton); a larger one stays a DataFrame and is matched with the distributed join, which
     needs ``key`` to tell rows apart."""
-    plugins = read_plugins(spark, base).where(F.col("name") == name)
-    config = PluginConfig.load(plugins, limits)
+    config = plugin_config(spark, base, limits)
     if name in config.large:
+        plugins = read_plugins(spark, base).where(F.col("name") == name)
         terms = plugin_terms(plugins).where(F.col("list_name") == name)
         return flag_by_join(df, key, strings, terms, config.spec(name).case_sensitive)
     m = Matcher(spark, [config.word_list(name)], strategy=strategy, limits=limits or BroadcastLimits())

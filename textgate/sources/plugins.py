@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textgate.functions.match import BroadcastLimits, WordList
-from textgate.sources.tables import read_table
+from textgate.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -231,6 +231,43 @@ class PluginConfig:
         return WordList(name, terms, cs, s.deep)
 
 
+_CONFIG_CACHE: dict[tuple, object] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """Modification time, size and file count of a table file or folder (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return (fs.getFileStatus(hpath).getModificationTime(), summary.getLength(),
+            summary.getFileCount())
+
+
+def _cached(spark: SparkSession, base: str, table: str, extra, load):
+    """``load()``, memoised per application, table path and table stamp: a changed table is
+    read again, an unchanged one is not."""
+    path = table_path(base, table)
+    key = (spark.sparkContext.applicationId, path, _stamp(spark, path), extra)
+    if key not in _CONFIG_CACHE:
+        _CONFIG_CACHE[key] = load()
+    return _CONFIG_CACHE[key]
+
+
+def plugin_config(spark: SparkSession, base: str,
+                  limits: BroadcastLimits | None = None) -> PluginConfig:
+    """The plugin configuration of ``base``, read once per version of the plugin table."""
+    limits = limits or BroadcastLimits()
+    return _cached(spark, base, "guard_plugins", limits,
+                   lambda: PluginConfig.load(read_plugins(spark, base), limits))
+
+
+def routes_config(spark: SparkSession, base: str) -> dict[str, list[str]]:
+    """path -> listed plugin names of ``base``, read once per version of the routes table."""
+    return _cached(spark, base, "guard_routes", None,
+                   lambda: route_bindings(read_routes(spark, base)))
+
+
 def plugin_specs(plugins: DataFrame) -> list[PluginSpec]:
     """Plugin metadata on the driver; ordered by priority (null as 100), then name."""
     return PluginConfig.load(plugins).specs
@@ -264,5 +301,4 @@ def load_list(spark: SparkSession, base: str, name: str, case_sensitive: bool |
     given and ``False`` lowercases them, whatever the kind. Raises ``InvalidTermsError`` when the
     list holds a null or empty term, ``KeyError`` when no plugin has that name.
     """
-    plugins = read_plugins(spark, base).where(F.col("name") == name)
-    return PluginConfig.load(plugins, limits).word_list(name, case_sensitive)
+    return plugin_config(spark, base, limits).word_list(name, case_sensitive)
