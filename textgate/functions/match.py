@@ -85,10 +85,15 @@ class WordList:
 
 @dataclass(frozen=True)
 class BroadcastLimits:
-    """Upper bound on the term set a single automaton may ship to every executor."""
+    """Upper bound on the term set a single automaton may ship to every executor.
 
-    max_terms: int = 2_000_000
-    max_chars: int = 64 * 1024 * 1024
+    Every Python worker of an executor builds its own automaton from the broadcast terms, so
+    the bound is set by worker memory, not by the broadcast itself: half a million terms of
+    16 M characters keep an automaton to a few hundred MB per worker.
+    """
+
+    max_terms: int = 500_000
+    max_chars: int = 16 * 1024 * 1024
 
     def admits(self, n_terms: int, n_chars: int) -> bool:
         return n_terms <= self.max_terms and n_chars <= self.max_chars
