@@ -233,6 +233,10 @@ def _first_udf(bc, token: str):
 
 # --- compiled matcher -----------------------------------------------------------------------
 
+# Term tables already broadcast in this application: the same lists reuse one broadcast, so
+# executors receive them once and each Python worker builds their automaton once.
+_SHIPPED: dict[tuple, tuple] = {}
+
 
 @dataclass
 class Matcher:
@@ -284,7 +288,12 @@ class Matcher:
                 raise ValueError(
                     f"{len(owners)} terms ({n_chars} characters) exceed the broadcast bound; "
                     "use textgate.operators.large_lists for lists of this size")
-            bc = (self.spark.sparkContext.broadcast(owners), uuid.uuid4().hex)
+            sc = self.spark.sparkContext
+            key = (sc.applicationId, tuple((t, tuple(o)) for t, o in owners.items()))
+            bc = _SHIPPED.get(key)
+            if bc is None:
+                bc = (sc.broadcast(owners), uuid.uuid4().hex)
+                _SHIPPED[key] = bc
             self._broadcasts[case_sensitive] = bc
         return bc
 
