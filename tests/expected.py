@@ -350,7 +350,20 @@ def latency_by_list_size(base):
                     for (run, w, p), v in groups.items())
 
 
+def merge_request_verdicts(base):
+    terms = M.list_terms(base, "wordlist_core")
+    out = {}
+    for r in table(base, "prompt_requests"):
+        rid = r["request_id"]
+        b = M.hits(M.args_values(r["args"]), terms)
+        first = out[rid][6] if rid in out and out[rid][6] < r["ingested_at"] else r["ingested_at"]
+        out[rid] = (rid, r["received_at"], r["prompt_id"], r["tenant_id"], not b,
+                    "deny" if b else None, first)
+    return _counter(out.values())
+
+
 EXPECTED = {
+    "merge_request_verdicts": merge_request_verdicts,
     "flag_json_flat": flag_json_flat,
     "first_blocked_json_key": first_blocked_json_key,
     "screen_payload_log": screen_payload_log,

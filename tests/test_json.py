@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import model
@@ -89,3 +91,24 @@ def test_keys_and_numbers_never_block(spark):
     df = spark.createDataFrame([('{"args": {"role": 512, "k": true}}',)], "payload string")
     m = Matcher(spark, [WordList.of("l", ["role", "512", "true", "k"])])
     assert df.select(payload_verdict(F.col("payload"), m)["decision"]).collect()[0][0] == "accepted"
+
+
+_text = st.text(st.sampled_from(list('ab"\\/ \n\tΣİé') + [" ", "\x01"]), max_size=6)
+_json = st.recursive(
+    st.none() | st.booleans() | st.integers(-1000, 1000) | st.floats(allow_nan=False, allow_infinity=False)
+    | _text,
+    lambda inner: st.lists(inner, max_size=4) | st.dictionaries(_text, inner, max_size=4),
+    max_leaves=12)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(args=_json, ascii_only=st.booleans(), extra=st.sampled_from(["", " ", "x", "]", "}", ",1"]))
+def test_random_payloads_match_model(spark, args, ascii_only, extra):
+    payload = json.dumps({"prompt_id": "p", "args": args}, ensure_ascii=ascii_only) + extra
+    df = spark.createDataFrame([(payload,)], "payload string")
+    r = df.select(json_invalid(F.col("payload")).alias("inv"),
+                  args_strings(F.col("payload")).alias("s")).collect()[0]
+    valid, value = model.parse(payload)
+    assert r["inv"] is (valid is False), payload
+    if valid:
+        assert list(r["s"]) == model.deep_strings(model.args_of(value)), payload

@@ -15,6 +15,7 @@ from textgate.functions.match import BroadcastLimits, Matcher
 from textgate.functions.verdict import VIOLATION_CODE, verdict_columns
 from textgate.operators.delivery import late_arrivals, per_request, redeliveries
 from textgate.operators.large_lists import flag_by_join
+from textgate.operators.merge import merge_verdicts, read_verdicts
 from textgate.operators.screen import (
     first_blocked_arg,
     rejected,
@@ -169,3 +170,26 @@ def request_verdicts(spark: SparkSession, base: str) -> DataFrame:
         v["continue_processing"].alias("continue_processing"),
         F.when(blocked, F.lit(VIOLATION_CODE)).alias("code"),
     )
+
+
+def merge_request_verdicts(spark: SparkSession, base: str, run_dir: str | None = None,
+                           batch_days: int = 7) -> DataFrame:
+    """Screen every delivery against the core list and upsert the verdicts into a verdict table
+    keyed by request, one batch per ``batch_days`` of ingest time, in arrival order (as a
+    periodic ingest job would). Returns the final table: one row per request.
+
+    The screened deliveries are written once, partitioned by batch, so each merge reads only its
+    own batch; each merge rewrites only the receipt days its batch touches.
+    """
+    root = run_dir or fresh_dir(spark, "merge_request_verdicts")
+    width = batch_days * 86_400_000_000
+    screened = request_verdicts(spark, base).withColumn(
+        "batch", F.floor(F.unix_micros(F.col("ingested_at")) / F.lit(width)))
+    screened.write.partitionBy("batch").parquet(f"{root}/screened")
+    deliveries = spark.read.parquet(f"{root}/screened")
+    batches = sorted(r["batch"] for r in deliveries.select("batch").distinct().collect())
+    table = f"{root}/verdicts"
+    for b in batches:
+        merge_verdicts(spark, table, deliveries.where(F.col("batch") == b).drop("batch"),
+                       f"{root}/staging/{b}")
+    return read_verdicts(spark, table)
