@@ -77,11 +77,16 @@ def _with_decision(df: DataFrame) -> DataFrame:
 
 def enforce_gateway_plugins(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Walk every active prompt-hook plugin for each delivery and write accepted and rejected
-    requests apart with their payload; returns the walk result of every delivered row."""
+    requests apart with their payload (``out/requests``), with the plugins refused for null or
+    empty terms in ``out/refused``; returns the walk result of every delivered row."""
     gated = _with_decision(gateway_verdicts(spark, base))
     out = out or fresh_dir(spark, "enforce_gateway_plugins")
-    write_gated(gated, out)
-    return read_gated(spark, out, gated.schema).select(
+    refused = invalid_plugins(read_plugins(spark, base))
+    refused.write.parquet(f"{out}/refused")
+    for r in spark.read.parquet(f"{out}/refused").limit(1000).collect():
+        log.warning("plugin %s refused: %s", r["list_name"], r["reason"])
+    write_gated(gated, f"{out}/requests")
+    return read_gated(spark, f"{out}/requests", gated.schema).select(
         "request_id", "blocked_by", "permissive_hits", "continue_processing")
 
 
