@@ -1,19 +1,19 @@
-"""Exact matching against term lists too large to broadcast, as a distributed join.
+"""Exact matching against term lists too large to broadcast, as distributed joins.
 
 A broadcast automaton ships the whole list to every executor, which stops working once a list
 has tens of millions of terms. Here the list stays a DataFrame and matching becomes equi-joins,
 so neither side has to fit in one place:
 
-* every term of at least ``gram`` characters is keyed by its first ``gram`` characters;
-* every string is cut, at each position, into a window of the longest term's length, keyed by
-  the window's first ``gram`` characters;
-* windows and terms are joined on that key (a shuffle join that AQE can split when a key is
-  hot) and a pair is a hit when the window starts with the term;
-* terms shorter than ``gram`` are joined, per length, on the exact substring at each position.
+* terms of at least ``gram`` characters are keyed by their first ``gram`` characters; every
+  string is cut into its ``gram``-character substrings, one row per position, and joined with
+  the terms on that key. With a long key few terms share one, so the candidates stay few.
+  Each candidate (row, string, position, term) is then verified against its string, joined
+  back by row and string index: a hit when the string continues with the whole term there;
+* terms shorter than ``gram`` are joined, for each length that occurs in the list, on the exact
+  substring at every position, which gives hits directly.
 
-The result is the set of (row key, list) pairs with a hit, which is exact: the same pairs the
-automaton or the native expressions give. Work is linear in the text length times the number
-of candidate terms sharing a prefix, and every step is a plain DataFrame operation.
+The result is the set of (row key, list) pairs with a hit: the same pairs the automaton or the
+native expressions give. Hot keys on either side are split by AQE's skew join handling.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 4
+GRAM = 8
 
 
 def _positions(n: Column, width: int) -> Column:
@@ -33,34 +33,37 @@ def _positions(n: Column, width: int) -> Column:
         F.array().cast("array<int>"))
 
 
+def _pieces(strings: DataFrame, key: list[str], width: int) -> DataFrame:
+    """(key..., sidx, p, piece): every ``width``-character substring of every string."""
+    return (strings.select(*key, "sidx", "s", F.explode(_positions(F.length("s"), width)).alias("p"))
+            .select(*key, "sidx", "p", F.expr(f"substring(s, p, {width})").alias("piece")))
+
+
 def matching_keys(df: DataFrame, key: list[str], strings: Column, terms: DataFrame,
                   case_sensitive: bool = False, gram: int = GRAM) -> DataFrame:
     """Distinct (``key``..., list_name) pairs where some string of the row contains some term
     of that list. ``terms`` has columns list_name and term, already normalised (lowercase when
     the lists ignore case); ``strings`` is an ``array<string>`` of ``df``."""
-    s = df.select(*key, F.explode(strings).alias("s")).where(F.col("s").isNotNull())
+    s = (df.select(*key, F.posexplode(strings).alias("sidx", "s"))
+         .where(F.col("s").isNotNull() & (F.col("s") != "")))
     if not case_sensitive:
         s = s.withColumn("s", F.lower("s"))
-    s = s.withColumn("n", F.length("s"))
     t = terms.select("list_name", "term", F.length("term").alias("tlen"))
-
-    longest = t.agg(F.max("tlen")).first()[0]
-    if longest is None:
-        return df.sparkSession.createDataFrame([], df.select(*key).schema.add("list_name", "string"))
+    short_lengths = sorted(r[0] for r in t.where(F.col("tlen") < gram).select("tlen").distinct()
+                           .collect())
 
     parts = []
-    long_terms = t.where(F.col("tlen") >= gram).withColumn("g", F.substring("term", 1, gram))
-    windows = (s.select(*key, "s", F.explode(_positions(F.col("n"), gram)).alias("p"))
-               .select(*key, F.expr(f"substring(s, p, {int(longest)})").alias("w"))
-               .withColumn("g", F.substring("w", 1, gram)))
-    parts.append(windows.join(long_terms, "g")
-                 .where(F.col("w").startswith(F.col("term")))
-                 .select(*key, "list_name"))
-    for width in range(1, gram):
+    long_terms = (t.where(F.col("tlen") >= gram)
+                  .select("list_name", "term", "tlen", F.substring("term", 1, gram).alias("piece")))
+    candidates = _pieces(s, key, gram).join(long_terms, "piece").select(
+        *key, "sidx", "p", "list_name", "term", "tlen")
+    verified = (candidates.join(s, [*key, "sidx"])
+                .where(F.expr("substring(s, p, tlen)") == F.col("term"))
+                .select(*key, "list_name"))
+    parts.append(verified)
+    for width in short_lengths:
         short = t.where(F.col("tlen") == width).select("list_name", F.col("term").alias("piece"))
-        pieces = (s.select(*key, "s", F.explode(_positions(F.col("n"), width)).alias("p"))
-                  .select(*key, F.expr(f"substring(s, p, {width})").alias("piece")))
-        parts.append(pieces.join(short, "piece").select(*key, "list_name"))
+        parts.append(_pieces(s, key, width).join(short, "piece").select(*key, "list_name"))
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()
 
 
