@@ -61,15 +61,17 @@ def _decode_string_tokens(text: Column) -> Column:
     return F.coalesce(decoded, empty_strings())
 
 
-def args_strings(payload: Column) -> Column:
+def args_strings(payload: Column, checked: bool = True) -> Column:
     """Decoded string values inside the top-level member ``args`` of a valid payload, in document
-    order; empty when args is missing or holds no string; null for null or invalid payloads."""
+    order; empty when args is missing or holds no string; null for null or invalid payloads.
+
+    With ``checked=False`` the caller has already established that the payload is valid."""
     kind = _args_kind(payload)
     text = F.get_json_object(payload, "$.args")
     strings = (F.when(kind.isin("OBJECT", "ARRAY"), _decode_string_tokens(text))
                .when(kind == "STRING", F.array(text))
                .otherwise(empty_strings()))
-    return F.when(json_valid(payload), strings)
+    return F.when(json_valid(payload), strings) if checked else strings
 
 
 def args_members(payload: Column) -> Column:

@@ -118,9 +118,16 @@ class Policy:
     def scopes(self, route: Column | None = None) -> dict[str, Column]:
         return {s.name: scope_column(s, self.condition, self.paths, route) for s in self.specs}
 
-    def hits(self, spark: SparkSession, flat: Column, deep: Column,
+    def hits(self, spark: SparkSession, flat: Column, deep: Column | None = None,
              strategy: str = "auto") -> dict[str, Column]:
-        """One hit Column per plugin: flat-kind lists see ``flat``, the others ``deep``."""
+        """One hit Column per plugin: flat-kind lists see ``flat``, the others ``deep``.
+
+        Without ``deep`` (a payload whose strings are all top level, such as a map of
+        arguments) every list sees ``flat`` and one matcher serves them all: one pass over the
+        text per case mode."""
+        if deep is None:
+            lists = [self.lists[s.name] for s in self.specs]
+            return Matcher(spark, lists, strategy=strategy).hits(flat) if lists else {}
         out: dict[str, Column] = {}
         for is_deep, strings in ((False, flat), (True, deep)):
             group = [self.lists[s.name] for s in self.specs if s.deep == is_deep]
@@ -128,6 +135,23 @@ class Policy:
                 out.update(Matcher(spark, group, strategy=strategy).hits(strings))
         return out
 
+    def with_columns(self, spark: SparkSession, df: DataFrame, flat: Column,
+                     deep: Column | None = None, route: Column | None = None,
+                     strategy: str = "auto") -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+        """``df`` with each plugin's scope and hit computed once into columns, and references to
+        them. Walks and reports then reuse these columns instead of re-evaluating a match
+        inside every branch that mentions it."""
+        scope = self.scopes(route)
+        hit = self.hits(spark, flat, deep, strategy)
+        cols, scope_refs, hit_refs = {}, {}, {}
+        for i, s in enumerate(self.specs):
+            cols[f"_scope{i}"], cols[f"_hit{i}"] = scope[s.name], hit[s.name]
+            scope_refs[s.name], hit_refs[s.name] = F.col(f"_scope{i}"), F.col(f"_hit{i}")
+        return (df.withColumns(cols) if cols else df), scope_refs, hit_refs
+
+    def temp_columns(self) -> list[str]:
+        return [c for i in range(len(self.specs)) for c in (f"_scope{i}", f"_hit{i}")]
+
 
 def walk(specs: list[PluginSpec], scope: dict[str, Column],
          hit: dict[str, Column]) -> tuple[Column, Column]:

@@ -90,6 +90,25 @@ def payload_verdict(payload: Column, matcher: Matcher) -> dict[str, Column]:
     return {"decision": decision, "continue_processing": decision == ACCEPTED, "code": code}
 
 
+def with_payload_verdict(df: DataFrame, matcher: Matcher, payload: str = "payload") -> DataFrame:
+    """``df`` with decision ('accepted', 'rejected', 'invalid'), continue_processing and code.
+
+    Validity and the match are computed once per row into columns that the verdict columns
+    then reuse, and strings are extracted only from payloads known to be valid."""
+    p = F.col(payload)
+    staged = df.withColumn("_invalid", json_invalid(p))
+    strings = F.when(~F.col("_invalid") & p.isNotNull(), args_strings(p, checked=False))
+    staged = staged.withColumn(
+        "_blocked", F.coalesce(matcher.hit(F.coalesce(strings, empty_strings())), F.lit(False)))
+    invalid, blocked = F.col("_invalid"), F.col("_blocked")
+    decision = (F.when(invalid, F.lit(INVALID)).when(blocked, F.lit(REJECTED))
+                .otherwise(F.lit(ACCEPTED)))
+    code = F.when(invalid, F.lit(INVALID_PAYLOAD_CODE)).when(blocked, F.lit(VIOLATION_CODE))
+    return (staged.withColumns({"decision": decision, "code": code})
+            .withColumn("continue_processing", F.col("decision") == ACCEPTED)
+            .select(*df.columns, "decision", "continue_processing", "code"))
+
+
 def payload_flat(payload: Column, matcher: Matcher) -> dict[str, Column]:
     """invalid, blocked (top-level string members of args only) and the first blocked key."""
     invalid = json_invalid(payload)

@@ -51,23 +51,23 @@ def prompt_policy(spark: SparkSession, base: str, include_disabled: bool = False
                               PROMPT_HOOK, include_disabled=include_disabled)
 
 
-def _request_columns(spark: SparkSession, policy: Policy):
-    strings = request_strings()
-    return policy.scopes(route=F.col("route")), policy.hits(spark, flat=strings, deep=strings)
+def _with_request_hits(spark: SparkSession, policy: Policy, df: DataFrame):
+    """Scope and hit columns of every plugin for prompt requests: the argument values are all
+    top level, so one matcher serves every list."""
+    return policy.with_columns(spark, df, request_strings(), route=F.col("route"))
 
 
 def gateway_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None) -> DataFrame:
     """Every delivered request, columns unchanged, with blocked_by, permissive_hits and
     continue_processing from the priority walk of the active prompt-hook plugins."""
     policy = prompt_policy(spark, base)
-    scope, hit = _request_columns(spark, policy)
-    blocked_by, permissive = walk(policy.specs, scope, hit)
     src = _requests(spark, base) if df is None else df
-    return src.withColumns({
+    with_hits, scope, hit = _with_request_hits(spark, policy, src)
+    blocked_by, permissive = walk(policy.specs, scope, hit)
+    return with_hits.withColumns({
         "blocked_by": blocked_by,
         "permissive_hits": permissive,
-        "continue_processing": blocked_by.isNull(),
-    })
+    }).withColumn("continue_processing", F.col("blocked_by").isNull()).drop(*policy.temp_columns())
 
 
 def _with_decision(df: DataFrame) -> DataFrame:
@@ -160,9 +160,9 @@ def tool_calls_after_rejection(spark: SparkSession, base: str) -> DataFrame:
 
 def _scoped_per_request(spark: SparkSession, base: str) -> DataFrame:
     policy = prompt_policy(spark, base)
-    scope, hit = _request_columns(spark, policy)
-    rows = _requests(spark, base).select("request_id", "tenant_id",
-                                         scoped_hits(policy.specs, scope, hit).alias("scoped"))
+    with_hits, scope, hit = _with_request_hits(spark, policy, _requests(spark, base))
+    rows = with_hits.select("request_id", "tenant_id",
+                            scoped_hits(policy.specs, scope, hit).alias("scoped"))
     return rows.dropDuplicates(["request_id"])
 
 
@@ -195,9 +195,9 @@ def tenant_plugin_hits(spark: SparkSession, base: str) -> DataFrame:
 def policy_mode(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct request: in-scope plugins that hit, split by mode, with no early stop."""
     policy = prompt_policy(spark, base)
-    scope, hit = _request_columns(spark, policy)
+    with_hits, scope, hit = _with_request_hits(spark, policy, _requests(spark, base))
     enforce, permissive = mode_hits(policy.specs, scope, hit)
-    rows = _requests(spark, base).select(
+    rows = with_hits.select(
         "request_id", enforce.alias("enforce_hits"), permissive.alias("permissive_hits"))
     one = rows.dropDuplicates(["request_id"])
     return one.withColumn("continue_processing", F.size("enforce_hits") == 0)
@@ -255,15 +255,14 @@ def tool_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None) -
     """Every tool call, columns unchanged, with the walk of the active tool-hook plugins: flat
     kinds scan the query only, the others every string of the arguments."""
     policy = tool_policy(spark, base)
-    scope = policy.scopes()
-    hit = policy.hits(spark, flat=tool_strings(deep=False), deep=tool_strings(deep=True))
-    blocked_by, permissive = walk(policy.specs, scope, hit)
     src = _tools(spark, base) if df is None else df
-    return src.withColumns({
+    with_hits, scope, hit = policy.with_columns(spark, src, tool_strings(deep=False),
+                                                tool_strings(deep=True))
+    blocked_by, permissive = walk(policy.specs, scope, hit)
+    return with_hits.withColumns({
         "blocked_by": blocked_by,
         "permissive_hits": permissive,
-        "continue_processing": blocked_by.isNull(),
-    })
+    }).withColumn("continue_processing", F.col("blocked_by").isNull()).drop(*policy.temp_columns())
 
 
 def enforce_tool_plugins(spark: SparkSession, base: str) -> DataFrame:
