@@ -41,3 +41,24 @@ def test_join_matches_model(spark, terms, texts):
     got = {r["id"]: r["blocked"] for r in flag_by_join(df, ["id"], F.col("strings"), tdf, gram=3).collect()}
     want = {i: model.hits(t, lowered) for i, t in rows}
     assert got == want
+
+
+def test_policy_walk_with_oversized_lists(spark, odd):
+    from textgate.plans import policies
+
+    cols = ["request_id", "blocked_by", "permissive_hits", "continue_processing"]
+    by_join = rows_of(policies.gateway_verdicts(spark, odd, limits=TINY).select(*cols))
+    by_broadcast = rows_of(policies.gateway_verdicts(spark, odd).select(*cols))
+    assert by_join == by_broadcast, diff(by_join, by_broadcast)
+    cols = ["invocation_id", "blocked_by", "permissive_hits", "continue_processing"]
+    by_join = rows_of(policies.tool_verdicts(spark, odd, limits=TINY).select(*cols))
+    by_broadcast = rows_of(policies.tool_verdicts(spark, odd).select(*cols))
+    assert by_join == by_broadcast, diff(by_join, by_broadcast)
+
+
+def test_all_list_jobs_with_oversized_lists(spark, odd):
+    from textgate.plans import policies
+
+    by_join = rows_of(policies.multi_list_matrix(spark, odd, limits=TINY))
+    by_broadcast = rows_of(policies.multi_list_matrix(spark, odd))
+    assert by_join == by_broadcast, diff(by_join, by_broadcast)

@@ -83,28 +83,40 @@ def scope_column(spec: PluginSpec, condition: Callable[[Condition], Column],
 
 @dataclass
 class Policy:
-    """Active plugins of one hook, their compiled lists and (for prompts) route bindings."""
+    """Active plugins of one hook, their compiled lists and (for prompts) route bindings.
+
+    Lists over the broadcast bound are not compiled: ``large_terms`` holds their terms as a
+    DataFrame and their hits come from the distributed join (``operators.large_lists``)."""
 
     specs: list[PluginSpec]
     lists: dict[str, WordList]
     paths: dict[str, set[str]] | None
     condition: Callable[[Condition], Column]
+    large_terms: DataFrame | None = None
 
     @staticmethod
     def from_config(config: PluginConfig, bindings: dict[str, list[str]] | None, hook: str,
-                    include_disabled: bool = False) -> "Policy":
+                    include_disabled: bool = False,
+                    plugins: DataFrame | None = None) -> "Policy":
         """The plugins of ``hook`` (active ones unless ``include_disabled``), with their lists;
-        ``bindings`` (path -> plugin names) apply the route rule when given."""
-        from textgate.sources.plugins import PROMPT_HOOK
+        ``bindings`` (path -> plugin names) apply the route rule when given. ``plugins`` (the
+        plugin table) is needed only when some list is over the broadcast bound."""
+        from textgate.sources.plugins import PROMPT_HOOK, plugin_terms
 
         if include_disabled:
             specs = [s for s in config.specs if hook in s.hooks and s.valid]
         else:
             specs = active_specs(config.specs, hook)
-        lists = {s.name: config.word_list(s.name) for s in specs}
+        lists = {s.name: config.word_list(s.name) for s in specs if s.name not in config.large}
+        large = [s.name for s in specs if s.name in config.large]
+        large_terms = None
+        if large:
+            if plugins is None:
+                raise ValueError(f"lists {large} exceed the broadcast bound; pass the plugin table")
+            large_terms = plugin_terms(plugins).where(F.col("list_name").isin(large))
         paths = plugin_paths(bindings) if bindings is not None else None
         condition = request_condition if hook == PROMPT_HOOK else tool_condition
-        return Policy(specs, lists, paths, condition)
+        return Policy(specs, lists, paths, condition, large_terms)
 
     @staticmethod
     def load(spark: SparkSession, plugins: DataFrame, routes: DataFrame | None, hook: str,
@@ -126,23 +138,49 @@ class Policy:
         arguments) every list sees ``flat`` and one matcher serves them all: one pass over the
         text per case mode."""
         if deep is None:
-            lists = [self.lists[s.name] for s in self.specs]
+            lists = [self.lists[s.name] for s in self.specs if s.name in self.lists]
             return Matcher(spark, lists, strategy=strategy).hits(flat) if lists else {}
         out: dict[str, Column] = {}
         for is_deep, strings in ((False, flat), (True, deep)):
-            group = [self.lists[s.name] for s in self.specs if s.deep == is_deep]
+            group = [self.lists[s.name] for s in self.specs
+                     if s.deep == is_deep and s.name in self.lists]
             if group:
                 out.update(Matcher(spark, group, strategy=strategy).hits(strings))
         return out
 
+    def _large_hits(self, df: DataFrame, key: list[str], flat: Column,
+                    deep: Column | None) -> tuple[DataFrame, dict[str, Column]]:
+        """``df`` joined with the names of its oversized lists that hit, per row key."""
+        from textgate.operators.large_lists import matching_keys
+
+        large = [s for s in self.specs if s.name not in self.lists]
+        parts = []
+        for is_deep, strings in ((False, flat), (True, deep if deep is not None else flat)):
+            for cs in (False, True):
+                names = [s.name for s in large if s.deep == is_deep and s.case_sensitive == cs]
+                if names:
+                    terms = self.large_terms.where(F.col("list_name").isin(names))
+                    parts.append(matching_keys(df, key, strings, terms, case_sensitive=cs))
+        hits = reduce(lambda a, b: a.unionByName(b), parts)
+        per_key = hits.groupBy(*key).agg(F.collect_set("list_name").alias("_large_hits"))
+        joined = df.join(per_key, key, "left")
+        found = F.coalesce(F.col("_large_hits"), F.array().cast("array<string>"))
+        return joined, {s.name: F.array_contains(found, F.lit(s.name)) for s in large}
+
     def with_columns(self, spark: SparkSession, df: DataFrame, flat: Column,
                      deep: Column | None = None, route: Column | None = None,
-                     strategy: str = "auto") -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+                     strategy: str = "auto",
+                     key: list[str] | None = None) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
         """``df`` with each plugin's scope and hit computed once into columns, and references to
         them. Walks and reports then reuse these columns instead of re-evaluating a match
-        inside every branch that mentions it."""
+        inside every branch that mentions it. ``key`` identifies rows for oversized lists."""
         scope = self.scopes(route)
         hit = self.hits(spark, flat, deep, strategy)
+        if any(s.name not in self.lists for s in self.specs):
+            if not key:
+                raise ValueError("lists over the broadcast bound need a row key")
+            df, large = self._large_hits(df, key, flat, deep)
+            hit.update(large)
         cols, scope_refs, hit_refs = {}, {}, {}
         for i, s in enumerate(self.specs):
             cols[f"_scope{i}"], cols[f"_hit{i}"] = scope[s.name], hit[s.name]
@@ -150,7 +188,8 @@ class Policy:
         return (df.withColumns(cols) if cols else df), scope_refs, hit_refs
 
     def temp_columns(self) -> list[str]:
-        return [c for i in range(len(self.specs)) for c in (f"_scope{i}", f"_hit{i}")]
+        cols = [c for i in range(len(self.specs)) for c in (f"_scope{i}", f"_hit{i}")]
+        return cols + (["_large_hits"] if self.large_terms is not None else [])
 
 
 def walk(specs: list[PluginSpec], scope: dict[str, Column],

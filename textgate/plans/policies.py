@@ -9,14 +9,15 @@ so a prompt holding a tenth of all requests never lands in one task), then group
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textgate.functions.match import Matcher
+from textgate.functions.match import BroadcastLimits
 from textgate.functions.verdict import ACCEPTED, REJECTED
 from textgate.operators.delivery import per_request, utc_day
-from textgate.operators.policy import Policy, mode_hits, scoped_hits, walk
+from textgate.operators.policy import Policy, mode_hits, request_condition, scoped_hits, walk
 from textgate.operators.screen import request_strings, tool_strings
 from textgate.session import fresh_dir
 from textgate.sources.gated import read_gated, write_gated
@@ -45,22 +46,26 @@ def _tools(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "tool_invocations")
 
 
-def prompt_policy(spark: SparkSession, base: str, include_disabled: bool = False) -> Policy:
+def prompt_policy(spark: SparkSession, base: str, include_disabled: bool = False,
+                  limits: BroadcastLimits | None = None) -> Policy:
     """Active prompt-hook plugins with their lists and route bindings (refused ones logged)."""
-    return Policy.from_config(plugin_config(spark, base), routes_config(spark, base),
-                              PROMPT_HOOK, include_disabled=include_disabled)
+    return Policy.from_config(plugin_config(spark, base, limits), routes_config(spark, base),
+                              PROMPT_HOOK, include_disabled=include_disabled,
+                              plugins=read_plugins(spark, base))
 
 
 def _with_request_hits(spark: SparkSession, policy: Policy, df: DataFrame):
     """Scope and hit columns of every plugin for prompt requests: the argument values are all
     top level, so one matcher serves every list."""
-    return policy.with_columns(spark, df, request_strings(), route=F.col("route"))
+    return policy.with_columns(spark, df, request_strings(), route=F.col("route"),
+                               key=["request_id"])
 
 
-def gateway_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None) -> DataFrame:
+def gateway_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None,
+                     limits: BroadcastLimits | None = None) -> DataFrame:
     """Every delivered request, columns unchanged, with blocked_by, permissive_hits and
     continue_processing from the priority walk of the active prompt-hook plugins."""
-    policy = prompt_policy(spark, base)
+    policy = prompt_policy(spark, base, limits=limits)
     src = _requests(spark, base) if df is None else df
     with_hits, scope, hit = _with_request_hits(spark, policy, src)
     blocked_by, permissive = walk(policy.specs, scope, hit)
@@ -203,61 +208,70 @@ def policy_mode(spark: SparkSession, base: str) -> DataFrame:
     return one.withColumn("continue_processing", F.size("enforce_hits") == 0)
 
 
-def _all_lists(spark: SparkSession, base: str):
-    """Every loadable list, whatever its mode, hooks or conditions, with its kind's rules."""
-    config = plugin_config(spark, base)
-    names = sorted(s.name for s in config.specs if s.valid)
-    return read_plugins(spark, base), [config.word_list(n) for n in names]
+def _all_lists(spark: SparkSession, base: str, limits: BroadcastLimits | None = None) -> Policy:
+    """Every loadable list, whatever its mode, hooks, conditions or routes, with its kind's rules,
+    as a policy applied everywhere (lists over the broadcast bound are matched by the join)."""
+    config = plugin_config(spark, base, limits)
+    specs = sorted((replace(s, conditions=()) for s in config.specs if s.valid),
+                   key=lambda s: s.name)
+    lists = {s.name: config.word_list(s.name) for s in specs if s.name not in config.large}
+    large = [s.name for s in specs if s.name in config.large]
+    large_terms = (plugin_terms(read_plugins(spark, base)).where(F.col("list_name").isin(large))
+                   if large else None)
+    return Policy(specs, lists, None, request_condition, large_terms)
 
 
-def _list_array(hits: dict) -> F.Column:
-    return F.array(*[F.struct(F.lit(n).alias("list_name"), c.alias("blocked"))
-                     for n, c in hits.items()])
+def _list_array(specs, hits: dict) -> F.Column:
+    return F.array(*[F.struct(F.lit(s.name).alias("list_name"), hits[s.name].alias("blocked"))
+                     for s in specs])
 
 
-def multi_list_matrix(spark: SparkSession, base: str) -> DataFrame:
+def multi_list_matrix(spark: SparkSession, base: str,
+                      limits: BroadcastLimits | None = None) -> DataFrame:
     """An independent hit or miss for every distinct request and every loadable list."""
-    _, lists = _all_lists(spark, base)
-    hits = Matcher(spark, lists).hits(request_strings())
-    rows = _requests(spark, base).select("request_id", _list_array(hits).alias("lists"))
+    policy = _all_lists(spark, base, limits)
+    with_hits, _, hit = policy.with_columns(spark, _requests(spark, base), request_strings(),
+                                            key=["request_id"])
+    rows = with_hits.select("request_id", _list_array(policy.specs, hit).alias("lists"))
     return rows.dropDuplicates(["request_id"]).select("request_id", F.inline("lists"))
 
 
-def list_hit_counts(spark: SparkSession, base: str) -> DataFrame:
+def list_hit_counts(spark: SparkSession, base: str,
+                    limits: BroadcastLimits | None = None) -> DataFrame:
     """Per loadable list, zero counts included: distinct requests and tool calls it would hit
     if applied everywhere (tool calls scanned flat or deep by the list's kind)."""
-    plugins, lists = _all_lists(spark, base)
-    req_hits = Matcher(spark, lists).hits(request_strings())
-    per_req = (_requests(spark, base).select("request_id", _list_array(req_hits).alias("lists"))
+    policy = _all_lists(spark, base, limits)
+    reqs, _, req_hit = policy.with_columns(spark, _requests(spark, base), request_strings(),
+                                           key=["request_id"])
+    per_req = (reqs.select("request_id", _list_array(policy.specs, req_hit).alias("lists"))
                .dropDuplicates(["request_id"]).select(F.inline("lists"))
                .groupBy("list_name").agg(F.count_if("blocked").alias("request_hits")))
-    tool_hits: dict = {}
-    for deep in (False, True):
-        group = [wl for wl in lists if wl.deep == deep]
-        if group:
-            tool_hits.update(Matcher(spark, group).hits(tool_strings(deep=deep)))
-    per_tool = (_tools(spark, base).select(_list_array(tool_hits).alias("lists"))
+    calls, _, tool_hit = policy.with_columns(spark, _tools(spark, base), tool_strings(deep=False),
+                                             tool_strings(deep=True), key=["invocation_id"])
+    per_tool = (calls.select(_list_array(policy.specs, tool_hit).alias("lists"))
                 .select(F.inline("lists"))
                 .groupBy("list_name").agg(F.count_if("blocked").alias("tool_hits")))
-    names = [wl.name for wl in lists]
-    loadable = plugins.where(F.col("name").isin(names)).select(F.col("name").alias("list_name"))
-    return (loadable.join(per_req, "list_name", "left").join(per_tool, "list_name", "left")
+    loadable = read_plugins(spark, base).where(F.col("name").isin([s.name for s in policy.specs]))
+    return (loadable.select(F.col("name").alias("list_name"))
+            .join(per_req, "list_name", "left").join(per_tool, "list_name", "left")
             .select("list_name",
                     F.coalesce("request_hits", F.lit(0)).cast("bigint").alias("request_hits"),
                     F.coalesce("tool_hits", F.lit(0)).cast("bigint").alias("tool_hits")))
 
 
-def tool_policy(spark: SparkSession, base: str) -> Policy:
-    return Policy.from_config(plugin_config(spark, base), None, TOOL_HOOK)
+def tool_policy(spark: SparkSession, base: str, limits: BroadcastLimits | None = None) -> Policy:
+    return Policy.from_config(plugin_config(spark, base, limits), None, TOOL_HOOK,
+                              plugins=read_plugins(spark, base))
 
 
-def tool_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None) -> DataFrame:
+def tool_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None,
+                  limits: BroadcastLimits | None = None) -> DataFrame:
     """Every tool call, columns unchanged, with the walk of the active tool-hook plugins: flat
     kinds scan the query only, the others every string of the arguments."""
-    policy = tool_policy(spark, base)
+    policy = tool_policy(spark, base, limits)
     src = _tools(spark, base) if df is None else df
     with_hits, scope, hit = policy.with_columns(spark, src, tool_strings(deep=False),
-                                                tool_strings(deep=True))
+                                                tool_strings(deep=True), key=["invocation_id"])
     blocked_by, permissive = walk(policy.specs, scope, hit)
     return with_hits.withColumns({
         "blocked_by": blocked_by,
