@@ -62,10 +62,12 @@ def _with_request_hits(spark: SparkSession, policy: Policy, df: DataFrame):
 
 
 def gateway_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None,
-                     limits: BroadcastLimits | None = None) -> DataFrame:
+                     limits: BroadcastLimits | None = None,
+                     policy: Policy | None = None) -> DataFrame:
     """Every delivered request, columns unchanged, with blocked_by, permissive_hits and
-    continue_processing from the priority walk of the active prompt-hook plugins."""
-    policy = prompt_policy(spark, base, limits=limits)
+    continue_processing from the priority walk of the active prompt-hook plugins (or of
+    ``policy``, when one was loaded earlier)."""
+    policy = policy or prompt_policy(spark, base, limits=limits)
     src = _requests(spark, base) if df is None else df
     with_hits, scope, hit = _with_request_hits(spark, policy, src)
     blocked_by, permissive = walk(policy.specs, scope, hit)
@@ -265,10 +267,10 @@ def tool_policy(spark: SparkSession, base: str, limits: BroadcastLimits | None =
 
 
 def tool_verdicts(spark: SparkSession, base: str, df: DataFrame | None = None,
-                  limits: BroadcastLimits | None = None) -> DataFrame:
+                  limits: BroadcastLimits | None = None, policy: Policy | None = None) -> DataFrame:
     """Every tool call, columns unchanged, with the walk of the active tool-hook plugins: flat
     kinds scan the query only, the others every string of the arguments."""
-    policy = tool_policy(spark, base, limits)
+    policy = policy or tool_policy(spark, base, limits)
     src = _tools(spark, base) if df is None else df
     with_hits, scope, hit = policy.with_columns(spark, src, tool_strings(deep=False),
                                                 tool_strings(deep=True), key=["invocation_id"])

@@ -43,6 +43,20 @@ def start_gated(stream: DataFrame, out: str, checkpoint: str, available_now: boo
     return _trigger(writer, available_now, interval).start()
 
 
+def start_gated_batches(stream: DataFrame, transform, out: str, checkpoint: str,
+                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    """Apply the batch function ``transform`` to each micro-batch and write its rows under
+    ``out/batch_id=<id>``, one folder per ``decision``. For screens that need batch-only
+    operators (such as the join for lists over the broadcast bound); a replayed batch
+    overwrites its own folder, so outputs stay exactly-once."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        (transform(batch).write.mode("overwrite").partitionBy("decision")
+         .parquet(f"{out}/batch_id={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_appending(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                     interval: str = "1 minute") -> StreamingQuery:
     """Append the rows of ``stream`` (for example closed windows) to a Parquet folder."""
