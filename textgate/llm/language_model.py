@@ -134,7 +134,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 known[END] += 1
             if len(known) + len(other) > HELD_WORDS:
                 yield out()
-    yield out()
+    if known or other:
+        yield out()
 
 
 def score_texts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
@@ -155,7 +156,8 @@ def score_texts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
             for word, n in zip(batch["word"], batch["n"], strict=True):
                 for piece, use in lattice.expected("▁" + bytes(word).decode("utf-8", "replace")):
                     uses[piece] += n * use
-        yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())}, columns=["piece", "uses"])
+        if uses:
+            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
 
     trained = counts.where((F.col("n") > 0) & (F.length("word") > 0))
     uses = {r["piece"]: r["uses"] for r in  # a row for each piece of the vocabulary at most

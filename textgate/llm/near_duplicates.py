@@ -4,8 +4,9 @@
    minimum, packed. Documents with equal sets collapse to the one with the smallest id.
 2. Documents that agree on a whole band share a bucket. Each is held against the bucket's smallest id: packed bits
    estimate the similarity, corrected for chance agreement, and what may reach the threshold is confirmed on the sets.
-3. Links within a component cannot change it. So only buckets whose members still lie in several components are
-   searched further, in blocks of members, and only pairs across components are confirmed.
+3. Links within a component cannot change it. So only documents whose buckets still span several components are
+   searched further, in blocks, and only pairs across components are compared. Each link found joins two components at
+   once, so a group of copies gives about as many links as it has members, never all its pairs.
 
 A pair at similarity 0.85 shares no band with a probability of about 4e-7. Null texts and texts without words are
 linked with nothing. Rows that share an id count as one document; a row with a null id is kept and linked with nothing.
@@ -29,8 +30,8 @@ WORDS, PERCENT = 5, 85
 BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
 BLOCK = 1000
-#: The estimate has a standard error of at most 0.05; pairs this far below the threshold are not confirmed.
-MARGIN = 0.25
+#: At the threshold the estimate has a standard error of 0.038; pairs this far below it are not compared.
+MARGIN = 0.18
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=U) * BASE)
 _FACTORS = _SEEDS | U(1)
@@ -87,25 +88,19 @@ def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(estimated(words(a), words(b)) >= PERCENT / 100 - MARGIN)
 
 
-@F.pandas_udf(BooleanType())
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    def link(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, U), np.frombuffer(y, U)
-        both = np.concatenate([x, y])
-        both.sort()
-        shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        return 100 * shared >= PERCENT * (len(both) - shared)
-
-    return pd.Series([link(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
+def linked(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets of distinct items are similar enough."""
+    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= PERCENT * (len(both) - shared)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = saved(pairs.distinct(), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items binary"), "near-sets")
-    first, second = (sets.select(F.col("doc_id").alias(k), F.col("items").alias(f"{k}_items")) for k in ("a", "b"))
-    return pairs.join(first, "a").join(second, "b").where(_linked("a_items", "b_items")).select("a", "b")
+@F.pandas_udf(BooleanType())
+def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([linked(np.frombuffer(x, U), np.frombuffer(y, U)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -127,19 +122,21 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _across(_key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of a bucket's two blocks that lie in different components and may be similar enough."""
+def _across(members: pd.DataFrame) -> pd.DataFrame:
+    """Links between two blocks of documents that join different components."""
     bits = np.frombuffer(b"".join(members["bits"]), U).reshape(-1, 4)
-    ids, own, side = (members[c].to_numpy() for c in ("doc_id", "component", "block"))
-    low, high = int(side.min()), int(side.max())
-    found = [np.zeros((0, 2), np.int64)]
-    right = np.flatnonzero(side == high)
-    for i in np.flatnonzero(side == low):
-        near = right[(own[right] != own[i]) & ((ids[right] > ids[i]) | (low != high))]
-        near = near[estimated(bits[near], bits[i]) >= PERCENT / 100 - MARGIN]
-        found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], axis=1))
-    pairs = np.concatenate(found)
-    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+    items = [np.frombuffer(x, U) for x in members["items"]]
+    ids, own, side = (members[c].to_numpy().copy() for c in ("doc_id", "component", "block"))
+    right, found = np.flatnonzero(side == side.max()), []
+    for i in np.flatnonzero(side == side.min()):
+        near = right[own[right] != own[i]]
+        likely = estimated(bits[near], bits[i])
+        order = np.argsort(-likely, kind="stable")
+        for j in near[order[: np.count_nonzero(likely >= PERCENT / 100 - MARGIN)]]:
+            if own[j] != own[i] and linked(items[i], items[j]):
+                found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                own[own == own[j]] = own[i]
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -155,25 +152,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     members = saved(buckets.join(shared.where("first < last"), "bucket").select("bucket", "doc_id", "first"), "buckets")
 
+    wanted = members.select("doc_id").distinct().hint("merge")  # both sides may be large
+    sets = saved(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets, "doc_id long, items binary")
+                 .join(one.select("doc_id", "bits"), "doc_id").dropDuplicates(["doc_id"]), "shingle-sets")
+
     bits = one.select("doc_id", "bits")
     firsts = bits.select(F.col("doc_id").alias("first"), F.col("bits").alias("first_bits"))
     pairs = members.where("doc_id > first").select("doc_id", "first").distinct()
-    pairs = pairs.join(bits, "doc_id").join(firsts, "first").where(_alike("bits", "first_bits"))
-    links = _confirmed(pairs.select(F.col("first").alias("a"), F.col("doc_id").alias("b")), docs)
-    links = saved(links, "near-links")
+    pairs = saved(pairs.join(bits, "doc_id").join(firsts, "first").where(_alike("bits", "first_bits"))
+                  .select("first", "doc_id"), "near-pairs")
+    first_sets = sets.select(F.col("doc_id").alias("first"), F.col("items").alias("first_items"))
+    links = saved(pairs.join(sets, "doc_id").join(first_sets, "first").where(_linked("items", "first_items"))
+                  .select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "near-links")
     labels = components(links)
 
     placed = members.join(labels, F.col("doc_id") == labels["id"], "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                          F.count("*").alias("size"))
-             .where("low < high").select("bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    dealt = (placed.join(mixed, "bucket").join(bits, "doc_id")
+        "bucket", "doc_id", "first", F.coalesce("component", "doc_id").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    left = saved(placed.join(mixed.where("low < high"), "bucket").select("doc_id", "first", "component").distinct(),
+                 "mixed")
+    groups = components(left.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (left.select("doc_id", "component").distinct()
+             .join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id")
+             .join(sizes, "group").join(sets, "doc_id")
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
-                     "doc_id", "component", "bits"))
-    more = _confirmed(dealt.groupBy("bucket", "i", "j").applyInPandas(_across, "a long, b long"), docs)
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    more = dealt.groupBy("group", "low", "high").applyInPandas(_across, "a long, b long")
     labels = components(links.union(more))
 
     joined = classes.join(labels, F.col("first") == labels["id"], "left").select(

@@ -85,15 +85,16 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
     step = step.select("*", F.coalesce(windows, F.array().cast("array<bigint>")).alias("_w"),
                        F.filter("_full", lambda x: ~bad_line(x)).alias("_good"))
     full_size = F.length(F.concat_ws("", "_full"))
-    step = step.select(
-        *[F.col(f"`{c}`") for c in own], F.size(words).cast("long").alias("n_words"),
+    measures = F.struct(
+        F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         F.col("_q.symbols").cast("long").alias("n_symbols"),
         (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("_w")).cast("long").alias("n_repeat_words"),
         F.when(F.size("_good") == F.size("_full"), whole).otherwise(F.concat_ws("\n", "_good")).alias("clean_text"),
-        (full_size - F.length(F.concat_ws("", "_good"))).cast("long").alias("lost_chars"),
-        full_size.alias("_all"))
+        (full_size - F.length(F.concat_ws("", "_good"))).cast("long").alias("lost_chars"), full_size.alias("_all"))
+    # A generated row keeps filters on the measures above this step; pushed below it they would compute them per word.
+    step = step.select(*[F.col(f"`{c}`") for c in own], F.inline(F.array(measures)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (step.withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * F.col("lost_chars") <= MAX_LOST_PERCENT * F.col("_all")))
