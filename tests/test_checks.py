@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from textgate.operators.evaluate import MismatchError
+from textgate.operators.evaluate import MismatchError, assert_no_mismatches
 from textgate.plans import checks
 
 
@@ -26,3 +26,11 @@ def test_without_check_mode_results_are_returned(spark, odd):
     counts = checks.eval_mismatches(spark, odd)
     assert pairs.count() == counts.agg(F.sum("samples")).first()[0]
     assert pairs.where(~F.col("matches_expected")).count() == counts.agg(F.sum("mismatches")).first()[0]
+
+
+def test_every_mismatching_list_is_named(spark):
+    counts = spark.range(1500).selectExpr("concat('file', id) config_file", "0 list_index", "'words' list_name",
+                                          "1L mismatches")
+    with pytest.raises(MismatchError) as error:
+        assert_no_mismatches(counts)
+    assert str(error.value).startswith("1500 list(s)") and "file1499 list 0" in str(error.value)

@@ -112,3 +112,11 @@ def test_random_payloads_match_model(spark, args, ascii_only, extra):
     assert r["inv"] is (valid is False), payload
     if valid:
         assert list(r["s"]) == model.deep_strings(model.args_of(value)), payload
+
+
+def test_overflowing_numbers_are_no_strings(spark):
+    payloads = ['{"args":{"n":1e400}}', '{"args":[-1e999, "Infinity", "a, 1e500, b", 7]}', '{"args":{"n":' + "9" * 400 + "}}",
+                '{"args":"1e400"}']
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
+    found = {r["i"]: r["s"] for r in rows.select("i", args_strings(F.col("payload")).alias("s")).collect()}
+    assert found == {0: [], 1: ["Infinity", "a, 1e500, b"], 2: [], 3: ["1e400"]}

@@ -24,6 +24,10 @@ from textgate.functions.strings import empty_strings
 
 # A JSON string token, optionally followed by the colon that makes it an object key.
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+":?'
+# Consecutive pieces of a JSON text: strings, numbers and everything between them.
+_PIECE = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
+# What a number beyond the range of a double looks like; get_json_object would return it as a string.
+_HUGE_NUMBER = r"[0-9][eE]\+?[0-9]{3}|[0-9]{300}"
 
 
 def json_valid(payload: Column) -> Column:
@@ -53,6 +57,13 @@ def _args_kind(payload: Column) -> Column:
             .otherwise(schema))
 
 
+def _without_huge_numbers(payload: Column) -> Column:
+    """``payload`` with its numbers set to 0 if one of them may overflow; strings stay as they are."""
+    pieces = F.regexp_extract_all(payload, F.lit(_PIECE), 0)
+    zeroed = F.transform(pieces, lambda x: F.when(x.rlike("^-?[0-9]"), F.lit("0")).otherwise(x))
+    return F.when(payload.rlike(_HUGE_NUMBER), F.array_join(zeroed, "")).otherwise(payload)
+
+
 def _decode_string_tokens(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(_STRING_TOKEN), 0)
     values = F.filter(tokens, lambda t: ~t.endswith(":"))
@@ -67,7 +78,7 @@ def args_strings(payload: Column, checked: bool = True) -> Column:
 
     With ``checked=False`` the caller has already established that the payload is valid."""
     kind = _args_kind(payload)
-    text = F.get_json_object(payload, "$.args")
+    text = F.get_json_object(_without_huge_numbers(payload), "$.args")
     strings = (F.when(kind.isin("OBJECT", "ARRAY"), _decode_string_tokens(text))
                .when(kind == "STRING", F.array(text))
                .otherwise(empty_strings()))

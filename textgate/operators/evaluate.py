@@ -89,11 +89,11 @@ class MismatchError(AssertionError):
 
 
 def assert_no_mismatches(counts: DataFrame) -> None:
-    """Fail naming each file and list with a mismatch (the offending rows are few by nature)."""
+    """Fail naming every file and list with a mismatch, one short entry each."""
     bad = (counts.where(F.col("mismatches") > 0)
            .select("config_file", "list_index", "list_name", "mismatches")
            .orderBy("config_file", "list_index"))
-    rows = bad.limit(1000).collect()
+    rows = bad.collect()
     if rows:
         listed = "; ".join(f"{r['config_file']} list {r['list_index']} ({r['list_name']}): "
                            f"{r['mismatches']} mismatches" for r in rows)
@@ -133,7 +133,7 @@ def profile(configs: DataFrame) -> DataFrame:
     n = F.size(samples)
     total = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
     word_count = F.aggregate(lists, F.lit(0).cast("bigint"),
-                             lambda acc, l: acc + F.coalesce(F.size(l["words"]), F.lit(0)))
+                             lambda acc, l: acc + F.size(F.coalesce(l["words"], F.array().cast("array<string>"))))
     return configs.select(
         "config_file",
         word_count.alias("word_count"),

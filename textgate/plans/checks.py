@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def _report_refused(configs: DataFrame, out: str) -> None:
     refused_lists(configs).write.parquet(f"{out}/refused_lists")
-    for r in configs.sparkSession.read.parquet(f"{out}/refused_lists").limit(1000).collect():
+    for r in configs.sparkSession.read.parquet(f"{out}/refused_lists").toLocalIterator():
         log.warning("%s list %s (%s) refused: %s", r["config_file"], r["list_index"],
                     r["list_name"], r["reason"])
 
@@ -41,7 +41,7 @@ def load_check_configs(spark: SparkSession, base: str, out: str | None = None) -
 def check_config_validation(spark: SparkSession, base: str) -> DataFrame:
     """Per file: lists that cannot load, missing labels, repeated sample names, empty texts."""
     v = validation(read_check_configs(spark, base))
-    for r in v.where(~F.col("valid")).limit(1000).collect():
+    for r in v.where(~F.col("valid")).toLocalIterator():
         log.warning("check file %s is invalid: %d of %d lists cannot load, %d empty texts",
                     r["config_file"], r["invalid_lists"], r["lists"], r["empty_texts"])
     return v

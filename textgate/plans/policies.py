@@ -90,7 +90,7 @@ def enforce_gateway_plugins(spark: SparkSession, base: str, out: str | None = No
     out = out or fresh_dir(spark, "enforce_gateway_plugins")
     refused = invalid_plugins(read_plugins(spark, base))
     refused.write.parquet(f"{out}/refused")
-    for r in spark.read.parquet(f"{out}/refused").limit(1000).collect():
+    for r in spark.read.parquet(f"{out}/refused").toLocalIterator():
         log.warning("plugin %s refused: %s", r["list_name"], r["reason"])
     write_gated(gated, f"{out}/requests")
     return read_gated(spark, f"{out}/requests", gated.schema).select(

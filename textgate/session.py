@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,13 +13,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
 
     On a cluster this setting names storage every executor can reach and it is used as it is.
-    Only when it is unset (a local session, as in tests) is a fresh local folder created and
-    registered as the session's checkpoint folder.
+    Only when it is unset in a local session, as in tests, is a fresh local folder created and
+    registered as the session's checkpoint folder. On a cluster that raises an error, because each
+    executor would write to a disk of its own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="textgate-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")

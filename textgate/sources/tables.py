@@ -127,24 +127,9 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-# Tables whose rows carry text to screen: per-row CPU is high enough to spread small inputs.
-SCREENED_TABLES = {"prompt_requests", "tool_invocations", "payload_log"}
-
-
-def read_table(spark: SparkSession, base: str, name: str, balance: bool = True) -> DataFrame:
-    """Batch read of a gateway table with its declared schema.
-
-    Screening is CPU work per row, so a table of screened text read as fewer splits than the
-    cluster has task slots (a small table stored as a few row groups) is spread round-robin over
-    all slots. A large table already yields far more splits than slots and is left as it is, so
-    no shuffle is added where the scan is wide enough.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
-    if balance and name in SCREENED_TABLES:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Batch read of a gateway table with its declared schema, in the splits of its files."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
