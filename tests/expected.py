@@ -362,7 +362,52 @@ def merge_request_verdicts(base):
     return _counter(out.values())
 
 
+def screen_json_column(base):
+    terms = [*M.list_terms(base, "wordlist_core"), "chat_default"]
+    out = []
+    for r in table(base, "payload_log"):
+        valid, value = M.parse(r["payload"])
+        if valid is False:
+            out.append((r["log_id"], "invalid", False, "invalid_payload"))
+            continue
+        blocked = bool(valid) and M.hits(M.deep_strings(value), terms)
+        out.append((r["log_id"], "rejected" if blocked else "accepted", not blocked, "deny" if blocked else None))
+    return _counter(out)
+
+
+def _screened_requests(base):
+    terms = M.list_terms(base, "wordlist_core", False)
+    for r in table(base, "prompt_requests"):
+        b = M.hits(M.args_values(r["args"]), terms)
+        viol = ("Prompt not allowed", "A deny word was found in the prompt", "deny", ()) if b else None
+        args = None if r["args"] is None else dict(r["args"])
+        yield *{**r, "args": args}.values(), not b, viol, "rejected" if b else "accepted"
+
+
+def screen_prompt_requests(base):
+    return _counter(_screened_requests(base))
+
+
+def rejected_prompt_requests(base):
+    return _counter(r for r in _screened_requests(base) if r[-1] == "rejected")
+
+
+def retro_screen_added_terms(base):
+    old, added = (M.list_terms(base, name, False) for name in ("wordlist_core", "wordlist_fraud"))
+    calls = Counter(c["request_id"] for c in table(base, "tool_invocations"))
+    out = []
+    for rid, r in _distinct_requests(base).items():
+        first = next((k for k, v in r["args"] or [] if M.hits([v], added)), None)
+        if first is not None and not M.hits(M.args_values(r["args"]), old):
+            out.append((rid, r["received_at"], r["tenant_id"], first, calls[rid]))
+    return _counter(out)
+
+
 EXPECTED = {
+    "screen_json_column": screen_json_column,
+    "screen_prompt_requests": screen_prompt_requests,
+    "rejected_prompt_requests": rejected_prompt_requests,
+    "retro_screen_added_terms": retro_screen_added_terms,
     "merge_request_verdicts": merge_request_verdicts,
     "flag_json_flat": flag_json_flat,
     "first_blocked_json_key": first_blocked_json_key,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import model
 from textgate.functions.json import args_members, args_strings, json_invalid
 from textgate.functions.match import Matcher, WordList
-from textgate.operators.screen import payload_flat, payload_verdict
+from textgate.operators.screen import payload_flat, with_payload_verdict
 
 # Each case: payload text, invalid, strings inside args (None when invalid or null).
 CASES = [
@@ -71,7 +71,7 @@ def test_nesting_and_long_values(spark):
     long = json.dumps({"args": {"a": "x" * 300_000 + "danger"}})
     df = spark.createDataFrame([(deep,), (long,)], "payload string")
     m = Matcher(spark, [WordList.of("l", ["DANGER"])])
-    got = df.select(payload_verdict(F.col("payload"), m)["decision"].alias("d")).collect()
+    got = with_payload_verdict(df, m).select(F.col("decision").alias("d")).collect()
     assert [r["d"] for r in got] == ["rejected", "rejected"]
 
 
@@ -90,7 +90,7 @@ def test_first_blocked_key_in_document_order(spark):
 def test_keys_and_numbers_never_block(spark):
     df = spark.createDataFrame([('{"args": {"role": 512, "k": true}}',)], "payload string")
     m = Matcher(spark, [WordList.of("l", ["role", "512", "true", "k"])])
-    assert df.select(payload_verdict(F.col("payload"), m)["decision"]).collect()[0][0] == "accepted"
+    assert with_payload_verdict(df, m).select("decision").collect()[0][0] == "accepted"
 
 
 _text = st.text(st.sampled_from(list('ab"\\/ \n\tΣİé') + [" ", "\x01"]), max_size=6)

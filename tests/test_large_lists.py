@@ -62,3 +62,18 @@ def test_all_list_jobs_with_oversized_lists(spark, odd):
     by_join = rows_of(policies.multi_list_matrix(spark, odd, limits=TINY))
     by_broadcast = rows_of(policies.multi_list_matrix(spark, odd))
     assert by_join == by_broadcast, diff(by_join, by_broadcast)
+
+
+def test_join_finds_terms_in_long_texts(spark):
+    terms = spark.createDataFrame([("l", "needle in a haystack"), ("l", "pin")], "list_name string, term string")
+    hay = "needle in a hayfield, " * 5000
+    df = spark.createDataFrame([(0, [hay]), (1, [hay + "needle in a haystack"]), (2, [hay, "PIN"])],
+                               "id int, strings array<string>")
+    got = flag_by_join(df, ["id"], F.col("strings"), terms).orderBy("id").collect()
+    assert [r["blocked"] for r in got] == [False, True, True]
+
+
+def test_empty_list_hits_nothing(spark):
+    none = spark.createDataFrame([], "list_name string, term string")
+    df = spark.createDataFrame([(0, ["a"])], "id int, strings array<string>")
+    assert [r["blocked"] for r in flag_by_join(df, ["id"], F.col("strings"), none).collect()] == [False]

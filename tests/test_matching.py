@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 import model
 from textgate.functions.match import InvalidTermsError, Matcher, WordList, any_match
-from textgate.functions.strings import string_leaves
+from textgate.functions.strings import column_strings, string_leaves
 
 STRATEGIES = ["native", "automaton"]
 
@@ -98,6 +98,15 @@ def test_struct_cases(spark, strategy):
         assert (g["flat"], g["deep"]) == (flat, deep), row
 
 
+def test_variant_columns_are_scanned_whole(spark):
+    rows = ['{"danger": 1, "a": [{"b": "x Danger"}]}', '{"danger": 1, "a": [7, true, null]}', '"danger"', None]
+    df = _text_df(spark, rows).select("id", F.parse_json("text").alias("v"))
+    m = Matcher(spark, [WordList.of("l", ["danger", "7", "true"])])
+    for deep in (True, False):
+        got = df.orderBy("id").select(m.hit(column_strings(df, ["v"], deep=deep)).alias("b")).collect()
+        assert [r["b"] for r in got] == [True, False, True, False]
+
+
 def test_numbers_never_match(spark):
     df = spark.createDataFrame([(512, True)], "n int, f boolean")
     s = string_leaves(F.struct("n", "f"), df.schema, deep=True)

@@ -15,9 +15,7 @@ def _plan(df) -> str:
 
 
 def _shuffles(plan: str) -> list[str]:
-    """Exchanges other than the round-robin spread of a small input over all task slots."""
-    return [line for line in plan.splitlines()
-            if "Exchange" in line and "RoundRobinPartitioning" not in line]
+    return [line for line in plan.splitlines() if "Exchange" in line]
 
 
 def test_native_screen_has_no_shuffle_and_no_python(spark, sf0001):

@@ -11,6 +11,7 @@ Searching the raw text would match keys and numbers and miss escaped spellings s
 * ``args_strings``: every string value inside the top-level member ``args``, at any depth, in
   document order. ``get_json_object`` returns ``args`` re-serialised in document order with
   canonical escapes; its string tokens that are not keys are then decoded with ``from_json``.
+* ``value_strings``: the same for the whole value.
 * ``args_members``: the top-level members of an ``args`` object in document order, with the string
   value of those members that hold a string (nested values, numbers, booleans and nulls give null).
 """
@@ -85,6 +86,12 @@ def args_strings(payload: Column, checked: bool = True) -> Column:
     return F.when(json_valid(payload), strings) if checked else strings
 
 
+def value_strings(payload: Column) -> Column:
+    """Decoded string values anywhere in a payload known to be valid, whatever its shape (a bare
+    string included), in document order."""
+    return args_strings(F.concat(F.lit('{"args":'), payload, F.lit("}")), checked=False)
+
+
 def args_members(payload: Column) -> Column:
     """``array<struct<key:string, value:string>>`` of the members of an ``args`` object, in
     document order; ``value`` is set only for members holding a string. Empty when args is

@@ -6,6 +6,7 @@ computed by a schema walk at plan time, with no explode and no shuffle:
 
 * strings are taken as they are;
 * struct fields, map values (never keys) and array elements are visited recursively when deep;
+* a VARIANT is always visited whole, since its shape differs from row to row;
 * numbers, booleans, dates, binary and nulls are skipped, never cast to text.
 
 A null branch becomes an empty array before concatenation, so one missing part never hides a
@@ -43,13 +44,17 @@ def string_leaves(col: Column, dtype: T.DataType, deep: bool = True) -> Column:
     """
     if isinstance(dtype, T.StringType):
         return F.array(col)
+    if isinstance(dtype, T.VariantType):
+        from textgate.functions.json import value_strings
+
+        return _nonnull(value_strings(F.to_json(col)))
     if isinstance(dtype, T.StructType):
         parts = []
         for field in dtype.fields:
             child = col.getField(field.name)
             if isinstance(field.dataType, T.StringType):
                 parts.append(F.array(child))
-            elif deep and _has_strings(field.dataType):
+            elif _visited(field.dataType, deep):
                 parts.append(_nonnull(string_leaves(child, field.dataType, deep=True)))
         return _concat(parts)
     if isinstance(dtype, T.MapType):
@@ -63,13 +68,18 @@ def string_leaves(col: Column, dtype: T.DataType, deep: bool = True) -> Column:
 def _collection(arr: Column, elem: T.DataType, deep: bool) -> Column:
     if isinstance(elem, T.StringType):
         return arr
-    if not deep or not _has_strings(elem):
+    if not _visited(elem, deep):
         return empty_strings()
     return F.flatten(F.transform(arr, lambda x: _nonnull(string_leaves(x, elem, deep=True))))
 
 
+def _visited(dtype: T.DataType, deep: bool) -> bool:
+    """Whether a nested value of this type is searched for strings."""
+    return isinstance(dtype, T.VariantType) or (deep and _has_strings(dtype))
+
+
 def _has_strings(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.StringType):
+    if isinstance(dtype, (T.StringType, T.VariantType)):
         return True
     if isinstance(dtype, T.StructType):
         return any(_has_strings(f.dataType) for f in dtype.fields)

@@ -1,42 +1,90 @@
-"""Exact matching against term lists too large to broadcast, as distributed joins.
+"""Exact matching against term lists too large to broadcast, as a distributed join.
 
 A broadcast automaton ships the whole list to every executor, which stops working once a list
-has tens of millions of terms. Here the list stays a DataFrame and matching becomes equi-joins,
-so neither side has to fit in one place:
-
-* terms of at least ``gram`` characters are keyed by their first ``gram`` characters; every
-  string is cut into its ``gram``-character substrings, one row per position, and joined with
-  the terms on that key. With a long key few terms share one, so the candidates stay few.
-  Each candidate (row, string, position, term) is then verified against its string, joined
-  back by row and string index: a hit when the string continues with the whole term there;
-* terms shorter than ``gram`` are joined, for each length that occurs in the list, on the exact
-  substring at every position, which gives hits directly.
-
-The result is the set of (row key, list) pairs with a hit: the same pairs the automaton or the
-native expressions give. Hot keys on either side are split by AQE's skew join handling.
+has tens of millions of terms. Here the list stays a DataFrame. Every term has a key, the hash of
+its first ``gram`` characters (of the whole term when it is shorter):
+
+1. The keys of all terms go into a Bloom filter of a bounded size, the only thing broadcast.
+2. One pass over each text hashes the window at every position and keeps those the filter admits,
+   each with a slice as long as the longest term. Time grows in proportion to the text.
+3. The slices are joined with the terms on the key; a hit is a slice that starts with the term.
+
+A false positive of the filter costs a row in the join, never a wrong result. The result is the set
+of (row key, list) pairs with a hit: the same pairs the automaton or the native expressions give. Hot
+keys on either side are split by AQE's skew join handling.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GRAM = 8
+#: The filter has at most two to this power bits (16 MB), whatever the length of the list.
+FILTER_BITS = 27
+_FACTOR = 0x9E3779B97F4A7C15
+
+
+def _window_hashes(text: str, width: int) -> np.ndarray:
+    """A hash of the ``width`` characters at every position of ``text``."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    n = max(0, len(codes) - width + 1)
+    out = np.full(n, width, np.uint64)
+    for k in range(width):
+        out = (out ^ codes[k: k + n]) * np.uint64(_FACTOR)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def _term_key(gram: int):
+    @F.pandas_udf("bigint")
+    def key(terms: pd.Series) -> pd.Series:
+        hashes = [_window_hashes(t[:gram], min(len(t), gram))[0] for t in terms]
+        return pd.Series(np.array(hashes, np.uint64).view(np.int64))
+
+    return key
 
 
-def _positions(n: Column, width: int) -> Column:
-    """1-based start positions of every substring of ``width`` characters in a string of
-    length ``n`` (an empty array when the string is shorter)."""
-    return F.when(n >= width, F.sequence(F.lit(1), n - F.lit(width - 1))).otherwise(
-        F.array().cast("array<int>"))
+def _key_filter(keys: DataFrame, n_terms: int) -> np.ndarray:
+    """Bloom filter of ``piece`` with two places per key, packed into 64-bit words."""
+    bits = min(FILTER_BITS, max(10, (16 * n_terms).bit_length()))
+    mask = F.lit((1 << bits) - 1).cast("bigint")
+    places = F.array(F.col("piece").bitwiseAND(mask), F.shiftrightunsigned("piece", 32).bitwiseAND(mask))
+    words = (keys.select(F.explode(places).alias("place"))
+             .groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))).toArrow()
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
 
 
-def _pieces(strings: DataFrame, key: list[str], width: int) -> DataFrame:
-    """(key..., sidx, p, piece): every ``width``-character substring of every string."""
-    return (strings.select(*key, "sidx", "s", F.explode(_positions(F.length("s"), width)).alias("p"))
-            .select(*key, "sidx", "p", F.expr(f"substring(s, p, {width})").alias("piece")))
+def _slices_udf(shipped, widths: list[int], gram: int, longest: int):
+    @F.pandas_udf("array<struct<piece: bigint, slice: string>>")
+    def slices(texts: pd.Series) -> pd.Series:
+        table = shipped.value
+        mask = np.uint64(64 * len(table) - 1)
+
+        def admitted(places: np.ndarray) -> np.ndarray:
+            return (table[places >> np.uint64(6)] >> (places & np.uint64(63))) & np.uint64(1) > 0
+
+        def one(text: str) -> list[dict]:
+            found = set()
+            for width in widths:
+                hashes = _window_hashes(text, width)
+                at = np.flatnonzero(admitted(hashes & mask) & admitted((hashes >> np.uint64(32)) & mask))
+                size = longest if width == gram else width
+                found.update((key, text[p: p + size]) for p, key in
+                             zip(at.tolist(), hashes[at].view(np.int64).tolist(), strict=True))
+            return [{"piece": key, "slice": piece} for key, piece in found]
+
+        return pd.Series([one(t) for t in texts])
+
+    return slices
 
 
 def matching_keys(df: DataFrame, key: list[str], strings: Column, terms: DataFrame,
@@ -44,27 +92,18 @@ def matching_keys(df: DataFrame, key: list[str], strings: Column, terms: DataFra
     """Distinct (``key``..., list_name) pairs where some string of the row contains some term
     of that list. ``terms`` has columns list_name and term, already normalised (lowercase when
     the lists ignore case); ``strings`` is an ``array<string>`` of ``df``."""
-    s = (df.select(*key, F.posexplode(strings).alias("sidx", "s"))
+    s = (df.select(*key, F.explode(strings).alias("s"))
          .where(F.col("s").isNotNull() & (F.col("s") != "")))
     if not case_sensitive:
         s = s.withColumn("s", F.lower("s"))
-    t = terms.select("list_name", "term", F.length("term").alias("tlen"))
-    short_lengths = sorted(r[0] for r in t.where(F.col("tlen") < gram).select("tlen").distinct()
-                           .collect())
-
-    parts = []
-    long_terms = (t.where(F.col("tlen") >= gram)
-                  .select("list_name", "term", "tlen", F.substring("term", 1, gram).alias("piece")))
-    candidates = _pieces(s, key, gram).join(long_terms, "piece").select(
-        *key, "sidx", "p", "list_name", "term", "tlen")
-    verified = (candidates.join(s, [*key, "sidx"])
-                .where(F.expr("substring(s, p, tlen)") == F.col("term"))
-                .select(*key, "list_name"))
-    parts.append(verified)
-    for width in short_lengths:
-        short = t.where(F.col("tlen") == width).select("list_name", F.col("term").alias("piece"))
-        parts.append(_pieces(s, key, width).join(short, "piece").select(*key, "list_name"))
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    keyed = terms.select("list_name", "term", _term_key(gram)("term").alias("piece"))
+    size = terms.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("term")).alias("longest"),
+                     F.collect_set(F.least(F.length("term"), F.lit(gram))).alias("widths")).first()
+    shipped = df.sparkSession.sparkContext.broadcast(_key_filter(keyed, size["n"]))
+    slices = _slices_udf(shipped, sorted(size["widths"]), gram, size["longest"] or 0)
+    found = s.select(*key, F.explode(slices("s")).alias("found")).select(*key, "found.*")
+    return (found.join(keyed, "piece").where(F.col("slice").startswith(F.col("term")))
+            .select(*key, "list_name").distinct())
 
 
 def flag_by_join(df: DataFrame, key: list[str], strings: Column, terms: DataFrame,
@@ -77,3 +116,7 @@ def flag_by_join(df: DataFrame, key: list[str], strings: Column, terms: DataFram
             .select(*key).distinct().withColumn(name, F.lit(True)))
     return (df.join(hits, key, "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
+
+
+# As in the matching module: executors need numpy and pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textgate.functions.json import args_members, args_strings, json_invalid
+from textgate.functions.json import args_members, args_strings, json_invalid, value_strings
 from textgate.functions.match import Matcher
 from textgate.functions.strings import empty_strings, string_leaves
 from textgate.functions.verdict import (
@@ -78,26 +78,17 @@ def first_blocked_arg(matcher: Matcher, args: str = "args") -> Column:
                              matcher)
 
 
-def payload_verdict(payload: Column, matcher: Matcher) -> dict[str, Column]:
-    """decision ('accepted', 'rejected', 'invalid'), continue_processing and code of a payload."""
-    invalid = json_invalid(payload)
-    blocked = ~invalid & F.coalesce(matcher.hit(F.coalesce(args_strings(payload), empty_strings())),
-                                    F.lit(False))
-    decision = (F.when(invalid, F.lit(INVALID)).when(blocked, F.lit(REJECTED))
-                .otherwise(F.lit(ACCEPTED)))
-    code = (F.when(invalid, F.lit(INVALID_PAYLOAD_CODE))
-            .when(blocked, F.lit(VIOLATION_CODE)))
-    return {"decision": decision, "continue_processing": decision == ACCEPTED, "code": code}
-
-
-def with_payload_verdict(df: DataFrame, matcher: Matcher, payload: str = "payload") -> DataFrame:
+def with_payload_verdict(df: DataFrame, matcher: Matcher, payload: str = "payload",
+                         whole: bool = False) -> DataFrame:
     """``df`` with decision ('accepted', 'rejected', 'invalid'), continue_processing and code.
 
+    The strings inside the top-level member ``args`` are tested, or all strings when ``whole``.
+
     Validity and the match are computed once per row into columns that the verdict columns
     then reuse, and strings are extracted only from payloads known to be valid."""
     p = F.col(payload)
     staged = df.withColumn("_invalid", json_invalid(p))
-    strings = F.when(~F.col("_invalid") & p.isNotNull(), args_strings(p, checked=False))
+    strings = F.when(~F.col("_invalid") & p.isNotNull(), value_strings(p) if whole else args_strings(p, checked=False))
     staged = staged.withColumn(
         "_blocked", F.coalesce(matcher.hit(F.coalesce(strings, empty_strings())), F.lit(False)))
     invalid, blocked = F.col("_invalid"), F.col("_blocked")

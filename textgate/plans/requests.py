@@ -31,6 +31,7 @@ from textgate.sources.tables import read_table
 CORE = "wordlist_core"
 LEGAL = "wordlist_legal"
 BULK = "wordlist_bulk"
+FRAUD = "wordlist_fraud"
 UNICODE = "wordlist_unicode"
 
 
@@ -39,7 +40,7 @@ def requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def list_matcher(spark: SparkSession, base: str, name: str,
-                 case_sensitive: bool | None = None, strategy: str = "auto") -> Matcher:
+                 case_sensitive: bool = False, strategy: str = "auto") -> Matcher:
     return Matcher(spark, [load_list(spark, base, name, case_sensitive)], strategy=strategy)
 
 
@@ -113,7 +114,7 @@ def screen_exact_case_fields(spark: SparkSession, base: str) -> DataFrame:
 def flag_list(spark: SparkSession, base: str, df: DataFrame, key: list[str], strings: Column,
               name: str, strategy: str = "auto",
               limits: BroadcastLimits | None = None) -> DataFrame:
-    """``df`` with ``blocked``: does some string hit plugin ``name``'s list?
+    """``df`` with ``blocked``: does some string hit plugin ``name``'s list, ignoring case?
 
     A list within the broadcast bound is matched in the scan (native expressions or the
     automaton); a larger one stays a DataFrame and is matched with the distributed join, which
@@ -121,9 +122,8 @@ def flag_list(spark: SparkSession, base: str, df: DataFrame, key: list[str], str
     config = plugin_config(spark, base, limits)
     if name in config.large:
         plugins = read_plugins(spark, base).where(F.col("name") == name)
-        terms = plugin_terms(plugins).where(F.col("list_name") == name)
-        return flag_by_join(df, key, strings, terms, config.spec(name).case_sensitive)
-    m = Matcher(spark, [config.word_list(name)], strategy=strategy, limits=limits or BroadcastLimits())
+        return flag_by_join(df, key, strings, plugin_terms(plugins, case_sensitive=False))
+    m = Matcher(spark, [config.word_list(name, case_sensitive=False)], strategy=strategy, limits=limits or BroadcastLimits())
     return df.withColumn("blocked", m.hit(strings))
 
 
@@ -135,6 +135,22 @@ def flag_large_list(spark: SparkSession, base: str, strategy: str = "auto",
     return per_request(flagged.select("request_id", "blocked"), "request_id", {"blocked": F.max})
 
 
+def retro_screen_added_terms(spark: SparkSession, base: str) -> DataFrame:
+    """What adding the fraud terms to the core list would have changed: past requests that the core
+    list accepts and an added term hits, with the first such argument and the number of tool calls
+    made under the request."""
+    old, added = list_matcher(spark, base, CORE), list_matcher(spark, base, FRAUD)
+    rows = requests(spark, base).select(
+        "request_id", "received_at", "tenant_id", old.hit(request_strings()).alias("rejected_before"),
+        first_blocked_arg(added).alias("first_blocked_field"))
+    changed = (rows.where(~F.col("rejected_before") & F.col("first_blocked_field").isNotNull())
+               .drop("rejected_before").dropDuplicates(["request_id"]))
+    calls = (read_table(spark, base, "tool_invocations").where(F.col("request_id").isNotNull())
+             .groupBy("request_id").agg(F.count(F.lit(1)).alias("tool_calls")))
+    return changed.join(calls, "request_id", "left").withColumn(
+        "tool_calls", F.coalesce("tool_calls", F.lit(0).cast("bigint")))
+
+
 def case_mode_disagreements(spark: SparkSession, base: str) -> DataFrame:
     """Requests whose verdict under the non-ASCII list differs between exact and ignored case."""
     exact = list_matcher(spark, base, UNICODE, case_sensitive=True)

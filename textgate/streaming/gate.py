@@ -15,7 +15,7 @@ same calls with a processing-time trigger run continuously.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,9 +80,9 @@ def start_running_counts(counts: DataFrame, out: str, checkpoint: str,
 def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """Current value of every key written by ``start_running_counts``: its latest batch's row."""
     written = spark.read.parquet(out)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (written.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .drop("_r", "batch_id"))
+    values = [c for c in written.columns if c not in (*keys, "batch_id")]
+    return (written.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+            .select(*keys, "_latest.*"))
 
 
 def run(query: StreamingQuery) -> None:
