@@ -12,6 +12,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -50,9 +51,10 @@ class WordIds(dict):
         split = [(x or "").encode("utf-8", "surrogatepass").translate(LOWER).split() for x in texts]
         if len(self) > KEPT_WORDS:
             self.clear()
-        seen = set().union(*split).difference(self.keys())
+        seen = set(filterfalse(self.__contains__, chain.from_iterable(split)))
         marked = {w for w in seen if w[-1] in MARKS and w[-2:-1].isalpha()}
-        new = list((seen - marked | {w[:-1] for w in marked} | {w[-1:] for w in marked}).difference(self.keys()))
+        parts = {w[:-1] for w in marked} | {w[-1:] for w in marked}
+        new = [*(seen - marked), *(w for w in parts - seen | parts & marked if w not in self)]
         for at in range(0, len(new), 10_000):
             part = new[at: at + 10_000]
             found = self.ids([w.decode("utf-8", "replace") for w in part])
