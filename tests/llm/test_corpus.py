@@ -216,7 +216,10 @@ def test_page_text():
         assert html.unescape(html_text.main_text(odd)) in ("", "x", "<", "<p")
 
 
-def test_nearest_vectors_equal_all_products(spark):
+@pytest.mark.parametrize("block", [vector_search.BLOCK, 20])
+def test_nearest_vectors_equal_all_products(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_search, "BLOCK", block)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
     rng = np.random.default_rng(1)
     rows = [(i, (rng.integers(-3, 4, 6) / 10).tolist()) for i in range(120)]
     rows += [(200, None), (201, [0.1, None, 0.0, 0.0, 0.0, 0.0]), (202, [float("nan")] * 6), (203, [])]

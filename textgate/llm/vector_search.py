@@ -56,17 +56,19 @@ class ImpactIndex:
                 return
 
 
+def _blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """How many blocks of about ``size`` the vectors of each length fill: (dim, blocks)."""
+    return vectors.groupBy("dim").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+
+
 def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
     """Blocks of about ``size`` vectors of one length: (dim, name, name_ids, name_values)."""
-    count = F.greatest(F.lit(1), F.ceil(F.col("n") / size)).cast("int")
-    sizes = vectors.groupBy("dim").agg(F.count("*").alias("n"))
-
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         values = np.stack(rows["v"].to_numpy()).astype("<i8") if key[0] else np.zeros((len(rows), 0), "<i8")
         return pd.DataFrame({"dim": [key[0]], name: [key[1]], f"{name}_ids": [rows["id"].to_numpy("<i8").tobytes()],
                              f"{name}_values": [values.tobytes()]})
 
-    return (vectors.join(F.broadcast(sizes.select("dim", count.alias("blocks"))), "dim")
+    return (vectors.join(F.broadcast(_blocks(vectors, size)), "dim")
             .withColumn(name, F.pmod(F.xxhash64("id", "v"), F.col("blocks")).cast("int"))
             .groupBy("dim", name)
             .applyInPandas(pack, f"dim int, {name} int, {name}_ids binary, {name}_values binary"))
@@ -75,7 +77,8 @@ def _packed(vectors: DataFrame, size: int, name: str) -> DataFrame:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best of ``vectors`` for each of ``queries`` (``vec_id, embedding``).
 
-    Every block of queries meets every block of vectors in a task of its own; each gives at most ``k`` rows a query.
+    Every block of queries is sent to every block of vectors, which stays in one place; each pair of blocks gives at
+    most ``k`` rows a query.
     """
     def whole(df: DataFrame) -> DataFrame:
         value = F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")))
@@ -83,7 +86,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         return (df.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
                 .select(F.col("vec_id").cast("long").alias("id"), value.alias("v"), F.size("embedding").alias("dim")))
 
-    asked, held = _packed(whole(queries), QUERY_BLOCK, "query"), _packed(whole(vectors), BLOCK, "block")
+    held = _packed(whole(vectors), BLOCK, "block")
+    asked = (_packed(whole(queries), QUERY_BLOCK, "query").join(F.broadcast(_blocks(whole(vectors), BLOCK)), "dim")
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
 
     def search(_key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int, int]] = []
@@ -95,7 +100,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                 out += index.search(query_ids[at: at + TURN], queries[at: at + TURN], k)
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"]).astype("int64")
 
-    found = asked.join(held, "dim").groupBy("dim", "query", "block").applyInPandas(
+    found = asked.join(held, ["dim", "block"]).groupBy("dim", "query", "block").applyInPandas(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
