@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from textgate.llm import near_duplicates, packing, quality, repeated_passages
 from textgate.llm.tables import saved
 
+#: Documents this much alike count as one. Of two that both stay, the next stage cuts what they share out of both.
+ALIKE_PERCENT = 80
+
 
 def _documents(df: DataFrame, like: DataFrame) -> DataFrame:
     """``df`` with the columns of ``like`` and the number of characters counted anew."""
@@ -27,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates.near_duplicates(docs, ALIKE_PERCENT).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -259,3 +259,13 @@ def test_pipeline_keeps_one_copy(spark):
         after = saved(stage(spark, docs, folder), "stage")
         assert after.columns == docs.columns and 0 < after.count() <= docs.count()
         docs = after
+
+
+def test_pipeline_drops_documents_four_fifths_alike(spark):
+    import corpus_pipeline
+
+    words = [f"word{i}" for i in range(204)]
+    changed = [*words[:100], *(f"other{i}" for i in range(14)), *words[114:]]  # 182 of 218 shingles are shared: 0.83
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 2

@@ -1,25 +1,26 @@
 """Near-duplicate documents by b-bit MinHash, confirmed on full shingle sets.
 
-1. Each text becomes its set of five-word shingles, 125 minima of it (25 bands of 5) and the low two bits of each
-   minimum, packed. Documents with equal sets collapse to the one with the smallest id.
+1. Each text becomes its set of five-word shingles, minima of it in bands of 5 (25 bands at 85 %, more for a lower
+   threshold) and the low two bits of 125 minima, packed. Documents with equal sets collapse to the one with the smallest id.
 2. Documents that agree on a whole band share a bucket. Each is held against the bucket's smallest id: packed bits
    estimate the similarity, corrected for chance agreement, and what may reach the threshold is confirmed on the sets.
 3. Links within a component cannot change it. So only documents whose buckets still span several components are
    searched further, in blocks, and only pairs across components are compared. Each link found joins two components at
    once, so a group of copies gives about as many links as it has members, never all its pairs.
 
-A pair at similarity 0.85 shares no band with a probability of about 4e-7. Null texts and texts without words are
+A pair at the threshold shares no band with a probability below 5e-7. Null texts and texts without words are
 linked with nothing. Rows that share an id count as one document; a row with a null id is kept and linked with nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -27,26 +28,38 @@ from textgate.llm.hashing import BASE, U, mix, shingles
 from textgate.llm.tables import saved
 
 WORDS, PERCENT = 5, 85
-BANDS, ROWS = 25, 5
-HASHES = BANDS * ROWS
+ROWS = 5
+#: Minima whose low bits are packed for the estimate.
+HASHES = 125
 BLOCK = 1000
-#: At the threshold the estimate has a standard error of 0.038; pairs this far below it are not compared.
-MARGIN = 0.18
+#: The largest probability that a pair at the threshold shares no band.
+MISSED = 5e-7
+#: Pairs whose estimate is so many standard errors below the threshold are not compared.
+ERRORS = 4.78
 
-_SEEDS = mix(np.arange(1, HASHES + 1, dtype=U) * BASE)
-_FACTORS = _SEEDS | U(1)
 
+def bands_for(percent: int) -> int:
+    """Bands that find a pair at ``percent`` similarity but for the probability ``MISSED``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-(min(percent, 99) / 100) ** ROWS))
 
-def minima(items: np.ndarray) -> np.ndarray:
-    least = np.full(HASHES, ~U(0), U)
+
+def least_estimate(percent: int) -> float:
+    """The lowest estimate at which a pair may still be ``percent`` alike."""
+    agree = 0.25 + 0.75 * percent / 100
+    return percent / 100 - ERRORS * math.sqrt(agree * (1 - agree) / HASHES) / 0.75
+
+
+def minima(items: np.ndarray, count: int = HASHES) -> np.ndarray:
+    seeds = mix(np.arange(1, count + 1, dtype=U) * BASE)
+    factors, least = seeds | U(1), np.full(count, ~U(0), U)
     for at in range(0, len(items), 512):
-        np.minimum(least, ((items[at: at + 512, None] ^ _SEEDS) * _FACTORS).min(axis=0), out=least)
+        np.minimum(least, ((items[at: at + 512, None] ^ seeds) * factors).min(axis=0), out=least)
     return mix(least)
 
 
 def packed(least: np.ndarray) -> bytes:
-    """The low two bits of each minimum."""
-    low = (least & U(3)).astype(np.uint8)
+    """The low two bits of the first minima."""
+    low = (least[:HASHES] & U(3)).astype(np.uint8)
     return np.packbits(np.stack([low >> 1, low & 1], axis=1).ravel()).tobytes().ljust(32, b"\0")
 
 
@@ -58,23 +71,27 @@ def estimated(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 0.25) / 0.75
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-            items = shingles(text, WORDS)
-            if not len(items):
-                rows.append((doc_id, 0, None, None, None))
-                continue
-            least = minima(items)
-            bands = least.reshape(BANDS, ROWS)
-            keys = np.arange(BANDS, dtype=U)
-            for k in range(ROWS):
-                keys = mix(keys * BASE + bands[:, k])
-            rows.append((doc_id, len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(), packed(least),
-                         keys.view(np.int64).tolist()))
-        out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bits", "bands"])
-        yield out.astype({"doc_id": "Int64"})
+def _sketch(count: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Sketches of all texts with ``count`` bands."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                items = shingles(text, WORDS)
+                if not len(items):
+                    rows.append((doc_id, 0, None, None, None))
+                    continue
+                least = minima(items, max(HASHES, count * ROWS))
+                bands = least[: count * ROWS].reshape(count, ROWS)
+                keys = np.arange(count, dtype=U)
+                for k in range(ROWS):
+                    keys = mix(keys * BASE + bands[:, k])
+                rows.append((doc_id, len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(), packed(least),
+                             keys.view(np.int64).tolist()))
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "same", "bits", "bands"])
+            yield out.astype({"doc_id": "Int64"})
+
+    return run
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,25 +99,34 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "items": [shingles(x, WORDS).tobytes() for x in batch["text"]]})
 
 
-@F.pandas_udf(BooleanType())
-def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    words = lambda s: np.frombuffer(b"".join(s), U).reshape(-1, 4)
-    return pd.Series(estimated(words(a), words(b)) >= PERCENT / 100 - MARGIN)
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether the packed bits in two columns leave it open that their documents are ``percent`` alike."""
+    @F.pandas_udf(BooleanType())
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        words = lambda s: np.frombuffer(b"".join(s), U).reshape(-1, 4)
+        return pd.Series(estimated(words(a), words(b)) >= least_estimate(percent))
 
+    return alike(a, b)
 
-def linked(x: np.ndarray, y: np.ndarray) -> bool:
-    """Whether two sets of distinct items are similar enough."""
-    if 100 * min(len(x), len(y)) < PERCENT * max(len(x), len(y)):
+
+def linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct items are at least ``percent`` alike."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
         return False
     both = np.concatenate([x, y])
     both.sort()
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= PERCENT * (len(both) - shared)
+    return 100 * shared >= percent * (len(both) - shared)
+
 
+def _linked(a: str, b: str, percent: int) -> Column:
+    """Whether the sets in two columns are at least ``percent`` alike."""
+    @F.pandas_udf(BooleanType())
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([linked(np.frombuffer(x, U), np.frombuffer(y, U), percent) for x, y in zip(a, b, strict=True)],
+                         dtype=bool)
 
-@F.pandas_udf(BooleanType())
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([linked(np.frombuffer(x, U), np.frombuffer(y, U)) for x, y in zip(a, b, strict=True)], dtype=bool)
+    return similar(a, b)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -122,7 +148,7 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _across(members: pd.DataFrame) -> pd.DataFrame:
+def _across(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between two blocks of documents that join different components."""
     bits = np.frombuffer(b"".join(members["bits"]), U).reshape(-1, 4)
     items = [np.frombuffer(x, U) for x in members["items"]]
@@ -132,18 +158,21 @@ def _across(members: pd.DataFrame) -> pd.DataFrame:
         near = right[own[right] != own[i]]
         likely = estimated(bits[near], bits[i])
         order = np.argsort(-likely, kind="stable")
-        for j in near[order[: np.count_nonzero(likely >= PERCENT / 100 - MARGIN)]]:
-            if own[j] != own[i] and linked(items[i], items[j]):
+        for j in near[order[: np.count_nonzero(likely >= least_estimate(percent))]]:
+            if own[j] != own[i] and linked(items[i], items[j], percent):
                 found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                 own[own == own[j]] = own[i]
     return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``)."""
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
+
+    Documents are linked when their shingle sets are at least ``percent`` alike.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = saved(docs.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, same binary, bits binary, bands array<long>"), "sketches")
+        _sketch(bands_for(percent)), "doc_id long, n_shingles long, same binary, bits binary, bands array<long>"), "sketches")
     full = sketches.where("same is not null and doc_id is not null")
     classes = full.groupBy("same").agg(F.min("doc_id").alias("first"))
     one = saved(full.join(classes, "same").where("doc_id = first").dropDuplicates(["same"])
@@ -159,10 +188,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bits = one.select("doc_id", "bits")
     firsts = bits.select(F.col("doc_id").alias("first"), F.col("bits").alias("first_bits"))
     pairs = members.where("doc_id > first").select("doc_id", "first").distinct()
-    pairs = saved(pairs.join(bits, "doc_id").join(firsts, "first").where(_alike("bits", "first_bits"))
+    pairs = saved(pairs.join(bits, "doc_id").join(firsts, "first").where(_alike("bits", "first_bits", percent))
                   .select("first", "doc_id"), "near-pairs")
     first_sets = sets.select(F.col("doc_id").alias("first"), F.col("items").alias("first_items"))
-    links = saved(pairs.join(sets, "doc_id").join(first_sets, "first").where(_linked("items", "first_items"))
+    links = saved(pairs.join(sets, "doc_id").join(first_sets, "first").where(_linked("items", "first_items", percent))
                   .select(F.col("first").alias("a"), F.col("doc_id").alias("b")), "near-links")
     labels = components(links)
 
@@ -179,7 +208,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    more = dealt.groupBy("group", "low", "high").applyInPandas(_across, "a long, b long")
+    more = dealt.groupBy("group", "low", "high").applyInPandas(
+        lambda members: _across(members, percent), "a long, b long")
     labels = components(links.union(more))
 
     joined = classes.join(labels, F.col("first") == labels["id"], "left").select(
