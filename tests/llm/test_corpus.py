@@ -123,6 +123,25 @@ def test_repeated_passages_equal_all_windows(docs, texts):
         assert (row["text"] or "") == kept.decode("utf-8", "ignore")
 
 
+def test_crowded_passages_are_sorted_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 8)
+    rng = random.Random(11)
+    core = bytes(rng.choice(b"abcdefgh") for _ in range(176))
+    # Made-up surroundings: few letters, so that some windows are equal and some only begin alike.
+    texts = [bytes(rng.choice(b"xy") for _ in range(24)) + core + bytes(rng.choice(b"xy") for _ in range(24))
+             for _ in range(150)] + [b"x" * 24 + core + b"y" * 24] * 12
+    records = [x for row, text in enumerate(texts) for x in repeated_passages._borders(row, text, 0, 24, 24)]
+    assert len({x[0] for x in records}) == 1
+    borders = spark.createDataFrame([(*x[:4], bytearray(x[4])) for x in records],
+                                    "key long, row long, first long, size int, piece binary")
+    few, known = repeated_passages.spread(borders)
+    few = few.toPandas()
+    assert few.groupby("key").size().max() <= 8
+    found = {tuple(x) for x in repeated_passages._repeats(few).itertuples(index=False)} | {tuple(x) for x in known.collect()}
+    windows = collections.Counter(x[k: k + 200] for x in texts for k in range(25))
+    assert known.count() and found == {(i, k) for i, x in enumerate(texts) for k in range(25) if windows[x[k: k + 200]] > 1}
+
+
 def test_packing_covers_every_id_once(docs, texts):
     words = packing.WordIds(packing.definition_at())
     rows = packing.pack(docs, packing.definition_at(), 64).collect()

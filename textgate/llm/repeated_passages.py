@@ -7,7 +7,9 @@ A byte is removed when a string of LENGTH bytes covers it that also starts at an
    An anchor whose whole surroundings occur again settles all its windows at once, and copies are never compared.
 2. What is left are the borders of repeated passages. Their windows are keyed by all bytes that windows at similar
    distances share, and the few bytes around that core are sorted by suffix. Neighbours in suffix order that agree on a
-   whole window are repeats.
+   whole window are repeats. A core with many surroundings is first extended by half of the bytes around it, to the
+   side where a window has them, until few enough pieces share it to be sorted at once. Equal windows stay together.
+   When a crowded core has grown to the whole window, all who share it are repeats and nothing is left to sort.
 3. Each text gets its repeated windows back, which are merged into spans and cut out.
 
 Null and short texts stay as they are. Rows are known by a hash of id and text; equal rows are copies of each other.
@@ -15,6 +17,7 @@ Null and short texts stay as they are. Rows are known by a hash of id and text;
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 from collections.abc import Callable, Iterator
@@ -35,6 +38,8 @@ LENGTH, RUN = 200, 128
 REACH = LENGTH - RUN  # the largest distance from a window's start to its anchor
 #: Distances handled under one key: (first, last).
 CHUNKS = ((0, 24), (25, 48), (49, REACH))
+#: The most pieces that are sorted together; a piece has up to 49 bytes, and each takes about 200 bytes in the sort.
+CROWD = 2000
 #: Anchors that a task holds before it hands them on.
 LOT = 400_000
 CORE, BREAK = b"\xff", b"\xfe"  # no UTF-8 text holds these bytes
@@ -113,6 +118,43 @@ def _borders(row: int, data: bytes, low: int, ahead: int, more: int) -> Iterator
         yield key, row, at - b, far - near + 1, data[at - b: at - near] + CORE + data[at + LENGTH - far: at + LENGTH - a]
 
 
+def _halves(key: int, row: int, first: int, size: int, piece: bytes) -> Iterator[tuple]:
+    """The record's windows under longer cores: those with the nearer half before the core, then those with it after."""
+    at, half = piece.index(CORE), size // 2
+    windows = len(piece) - size + 1
+    for side, longest, shortest, grown in ((0, at, max(half, at - windows + 1), half),
+                                           (1, min(at, half - 1), at - windows + 1, size - half)):
+        if longest < shortest:  # bytes before the core in the first and the last window
+            continue
+        before, after = piece[at - longest: at], piece[at + 1: at + size - shortest]
+        before, added, after = ((before[:-grown], before[-grown:], after) if side == 0 else
+                                (before, after[:grown], after[grown:]))
+        longer = hashlib.blake2b(key.to_bytes(8, "little", signed=True) + added, digest_size=8, salt=bytes([side, size]))
+        yield (int.from_bytes(longer.digest(), "little", signed=True), row, first + at - longest, size - grown,
+               before + CORE + after)
+
+
+def _grown(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        columns = [batch[c].tolist() for c in RECORD]
+        yield pd.DataFrame([x for record in zip(*columns, strict=True) for x in _halves(*record)], columns=RECORD)
+
+
+def spread(borders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records of which at most CROWD share a key, and the (row, start) of windows already known to repeat."""
+    few, known = [], []
+    while True:
+        crowded = saved(borders.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded")
+        if crowded.isEmpty():
+            break
+        few.append(borders.join(F.broadcast(crowded), "key", "left_anti"))
+        shared = borders.join(F.broadcast(crowded), "key", "left_semi")
+        known.append(shared.where("size = 1").select("row", F.col("first").alias("start")))
+        borders = saved(shared.where("size > 1").mapInPandas(_grown, borders.schema), "borders")
+    none = borders.select("row", F.col("first").alias("start")).where(F.lit(False))
+    return functools.reduce(DataFrame.unionByName, few, borders), functools.reduce(DataFrame.unionByName, known, none)
+
+
 def _repeated(pieces: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     """Windows of ``size`` symbols that occur twice or more: the number of their piece and their start in it."""
     text = BREAK.join(pieces) + BREAK
@@ -147,6 +189,7 @@ def _repeats(rows: pd.DataFrame) -> pd.DataFrame:
 
 #: What is known of a text once its spans are cut out.
 MEASURES = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string()}
+RECORD = ["key", "row", "first", "size", "piece"]
 BORDER = pa.struct([("key", pa.int64()), ("row", pa.int64()), ("first", pa.int64()), ("size", pa.int32()),
                     ("piece", pa.binary())])
 
@@ -200,7 +243,7 @@ def _cut_out(with_text: bool, last: bool) -> Callable[[Iterator[pa.RecordBatch]]
         low, size = codes >> 16, codes >> 2 & 127
         again, compare = (codes & 2) > 0, (codes & 1) > 0
         borders = [] if last else [
-            dict(zip(("key", "row", "first", "size", "piece"), x, strict=True))
+            dict(zip(RECORD, x, strict=True))
             for a, b, c in zip(low[compare].tolist(), (codes >> 9 & 127)[compare].tolist(), size[compare].tolist(),
                                strict=True) for x in _borders(row, data, a, b, c)]
         if not last and (compare & ~again).any():
@@ -254,7 +297,8 @@ def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
                  .mapInArrow(_cut_out(with_text, last=False), first), "passages")
 
     borders = done.select(F.explode("_borders").alias("b")).select("b.*")
-    starts = (borders.groupBy(F.pmod("key", F.lit(buckets))).applyInPandas(_repeats, "row long, start long")
+    few, known = spread(borders)
+    starts = (few.groupBy(F.pmod("key", F.lit(buckets))).applyInPandas(_repeats, "row long, start long").unionByName(known)
               .groupBy(F.col("row").alias("_row")).agg(F.collect_list("start").alias("_starts")))
     unsettled = done.where("n_bytes is null").select(*plain.names, "_known")
     rest = unsettled.join(starts, "_row", "left").select(*plain.names, "_known", "_starts").mapInArrow(
