@@ -235,6 +235,17 @@ def test_page_text():
         assert html.unescape(html_text.main_text(odd)) in ("", "x", "<", "<p")
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<main><div>{}</div></main>", "<div><div>{}</div></div>", "{}"])
+def test_page_text_keeps_short_sections(around):
+    # Made-up paragraphs: the first section has six times as many as the second.
+    long, short = ([f"{name} {i}, " + "some words, " * 30 + "end." for i in range(n)] for name, n in (("Long", 30), ("Short", 5)))
+    section = lambda texts: "<div>" + "".join(f"<p>{x}</p>" for x in texts) + "</div>"
+    article = "Some <i>loose</i> words." + section(long) + "<h3>More</h3>" + section(short) + "<ul><li>one<li>two</ul><table><tr><td>cell</table>"
+    menu = "<div><a href=a>Home page</a> <a href=b>All the other pages</a></div>"
+    page = f"<body>{menu}{around.format(article)}{menu}</body>"
+    assert html_text.main_text(page).split("\n\n") == ["Some loose words.", *long, "More", *short, "one", "two", "cell"]
+
+
 @pytest.mark.parametrize("block", [vector_search.BLOCK, 20])
 def test_nearest_vectors_equal_all_products(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK", block)

@@ -2,8 +2,8 @@
 
 Every paragraph passes points for its length and commas to its ancestors: all to the parent, half to the grandparent, a
 third to the next and so on. A container's points are discounted by the share of its text that stands in links. The
-best container is the article; siblings that score nearly as well, or are real paragraphs, are kept with it. Menus,
-headers, footers, sidebars, notices, adverts, forms and comments are left out by their tag, role, class or id.
+best container leads to the article: all text of the enclosing article or main element is kept, and what stands beside
+the container or beside one of its ancestors, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by their tag, role, class or id.
 
 A null or empty page has an empty text. Markup that is never closed ends with its container.
 """
@@ -26,6 +26,7 @@ RAW = frozenset("script style noscript template textarea title iframe svg math o
 DROPPED = frozenset("nav header footer aside form button select dialog menu fieldset head".split())
 BLOCKS = frozenset("""address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6
     hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"} | DROPPED
 ITEMS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "td": ("tr", "table"), "th": ("tr", "table"),
@@ -143,8 +144,8 @@ def _measure(root: Node) -> dict[int, tuple[int, int]]:
     return sizes
 
 
-def main_nodes(root: Node) -> list[Node]:
-    """The best container and those of its siblings that belong to the article, in page order."""
+def main_nodes(root: Node) -> list[Node | str]:
+    """The best container and all that belongs to the article with it, in page order."""
     sizes = _measure(root)
     density = lambda node: sizes[id(node)][1] / max(1, sizes[id(node)][0])
     best, top, stack = root, -1.0, [root]
@@ -155,15 +156,33 @@ def main_nodes(root: Node) -> list[Node]:
         stack += [x for x in reversed(node.children) if isinstance(x, Node)]
     while best.parent is not None and best.tag not in BLOCKS:
         best = best.parent
-    if best.parent is None:
-        return [best]
-    worthy = lambda x: x is best or isinstance(x, Node) and (
-        x.points * (1 - density(x)) >= max(5, top / 5)
-        or x.tag in ("p", "h1", "h2", "blockquote", "pre") and sizes[id(x)][0] > 0 and density(x) < 0.25)
-    return [x for x in best.parent.children if worthy(x)]
+
+    whole = best
+    while whole is not None and whole.tag not in ("article", "main"):
+        whole = whole.parent
+    inside = whole is not None and whole is not best
+    is_loose = lambda x: isinstance(x, str) or x.tag not in BLOCKS  # text between blocks and its inline elements
+
+    def belongs(x: Node | str) -> bool:
+        if is_loose(x):
+            return inside or prose
+        if x.tag in HEADINGS:
+            return inside or density(x) < 0.25
+        return sizes[id(x)][0] > 0 and density(x) < (0.5 if inside else 0.25)
+
+    found: list[Node | str] = [best]
+    while best.parent is not None:
+        around = best.parent.children
+        at = next(i for i, x in enumerate(around) if x is best)
+        loose = [(len(x.strip()), 0) if isinstance(x, str) else sizes[id(x)] for x in around if is_loose(x)]
+        prose = sum(x[1] for x in loose) < 0.25 * sum(x[0] for x in loose)
+        found = [*filter(belongs, around[:at]), *found, *filter(belongs, around[at + 1:])]
+        best = best.parent
+        inside = inside and best is not whole
+    return found
 
 
-def _blocks(nodes: list[Node]) -> Iterator[str]:
+def _blocks(nodes: list[Node | str]) -> Iterator[str]:
     part: list[str] = []
     stack: list[Node | str | None] = list(reversed(nodes))
     while stack:
