@@ -246,6 +246,23 @@ def test_page_text_keeps_short_sections(around):
     assert html_text.main_text(page).split("\n\n") == ["Some loose words.", *long, "More", *short, "one", "two", "cell"]
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content has-sidebar'>", "<div class='page no-comments'>", "<form>",
+                                     "<div id=overlay>", "<form><div class='widget'>", "<div class='comments'>"])
+def test_page_text_in_a_wrapper(wrapper):
+    # Made-up page: what is around the article is named like a part to leave out.
+    texts = [f"Paragraph {i}, with, some, words, that, are, long, enough." for i in range(6)]
+    article = "".join(f"<p>{x}</p>" for x in texts)
+    page = f"<body>{wrapper}{article}<div class=sidebar><p>About me, and my other pages.</p></div>"
+    assert html_text.main_text(page).split("\n\n") == texts
+
+
+def test_page_text_leaves_out_long_comments():
+    # Made-up page with more comments than article.
+    article, comment = "<p>A short article, but, still, one.</p>" * 2, "<p>I, a reader, have a lot to say.</p>" * 20
+    page = f"<body><div class='post has-comments'>{article}</div><div class=comments>{comment}</div></body>"
+    assert html_text.main_text(page) == "\n\n".join(["A short article, but, still, one."] * 2)
+
+
 @pytest.mark.parametrize("block", [vector_search.BLOCK, 20])
 def test_nearest_vectors_equal_all_products(spark, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK", block)

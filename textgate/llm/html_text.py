@@ -3,7 +3,8 @@
 Every paragraph passes points for its length and commas to its ancestors: all to the parent, half to the grandparent, a
 third to the next and so on. A container's points are discounted by the share of its text that stands in links. The
 best container leads to the article: all text of the enclosing article or main element is kept, and what stands beside
-the container or beside one of its ancestors, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by their tag, role, class or id.
+the container or beside one of its ancestors, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by their tag, role, class or id. A form, role,
+class or id does not count where the element holds most of the page's text: then it is wrapped around the article.
 
 A null or empty page has an empty text. Markup that is never closed ends with its container.
 """
@@ -23,9 +24,10 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|([^\s=/\"']+)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg math object canvas".split())
-DROPPED = frozenset("nav header footer aside form button select dialog menu fieldset head".split())
-BLOCKS = frozenset("""address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6
-    hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+DROPPED = frozenset("nav header footer aside button select dialog menu head".split())
+FORMS = frozenset(("form", "fieldset"))
+BLOCKS = frozenset("""address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3
+    h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Opening one of these ends an open paragraph.
 ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"} | DROPPED
@@ -36,26 +38,70 @@ UNLIKELY = re.compile(
     r"overlay|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|related|"
     r"recommended|share|sharing|social|comments?|disqus|replies|respond|pagination|pager|login|signup|search|toolbar|"
     r"hidden|skip)(?:$|[\s_-]|\d)", re.I)
+#: Text of its own beside an article, often longer than it.
+SEPARATE = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond|related|recommended)(?:$|[\s_-]|\d)", re.I)
+#: Names that tell what an element has or lacks, not what it is.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|comments?[_-](?:open|closed))(?!\S)", re.I)
 UNLIKELY_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("children", "parent", "points", "tag")
+    __slots__ = ("children", "doubt", "parent", "points", "tag")
 
-    def __init__(self, tag: str, parent: Node | None) -> None:
-        self.tag, self.parent, self.children, self.points = tag, parent, [], 0.0
+    def __init__(self, tag: str, parent: Node | None, doubt: int = 0) -> None:
+        self.tag, self.parent, self.children, self.points, self.doubt = tag, parent, [], 0.0, doubt
 
 
-def _dropped(tag: str, attributes: str) -> bool:
+#: Doubts about an element: none, left out unless it holds most text, left out unless nothing else has text, left out.
+NONE, ASIDE, APART, NEVER = range(4)
+
+
+def _doubt(tag: str, attributes: str) -> int:
     if tag in DROPPED:
-        return True
+        return NEVER
+    form = ASIDE if tag in FORMS else NONE
     if not attributes.strip() or tag in ("html", "body", "article", "main"):
-        return False
+        return form
     found = {(m[1] or m[5]).lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
-    return ("hidden" in found or found.get("aria-hidden") == "true" or found.get("role", "").lower() in UNLIKELY_ROLES
-            or "display:none" in found.get("style", "").replace(" ", "").lower()
-            or bool(UNLIKELY.search(found.get("class", ""))) or bool(UNLIKELY.search(found.get("id", ""))))
+    if ("hidden" in found or found.get("aria-hidden") == "true"
+            or "display:none" in found.get("style", "").replace(" ", "").lower()):
+        return NEVER
+    names = [STATES.sub(" ", found.get(x, "")) for x in ("class", "id")]
+    if any(map(SEPARATE.search, names)):
+        return APART
+    return ASIDE if found.get("role", "").lower() in UNLIKELY_ROLES or any(map(UNLIKELY.search, names)) else form
+
+
+def _without_asides(root: Node) -> Node:
+    """The tree without its doubtful elements, except those that are wrapped around the page's text."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [x for x in node.children if isinstance(x, Node)]
+    if not any(x.doubt for x in nodes):
+        return root
+    for least in (APART, NEVER):  # doubts from here on count as no text
+        held: dict[int, int] = {}
+        for node in reversed(nodes):
+            held[id(node)] = 0 if node.tag == "a" or node.doubt >= least else sum(
+                len(x.strip()) if isinstance(x, str) else held[id(x)] for x in node.children)
+        plain, opened = 0, [root]
+        while opened:
+            doubtful = []
+            for node in opened:
+                node.doubt = NONE
+                for x in node.children if node.tag != "a" else ():
+                    if isinstance(x, str):
+                        plain += len(x.strip())
+                    else:
+                        (doubtful if x.doubt else opened).append(x)
+            most = max((held[id(x)] for x in doubtful), default=0)
+            opened = [x for x in doubtful if held[id(x)] > plain and 2 * held[id(x)] >= most]
+        if plain:
+            break
+    for node in nodes:
+        node.children = [x for x in node.children if isinstance(x, str) or not x.doubt]
+    return root
 
 
 def parse(page: str) -> Node:
@@ -112,10 +158,10 @@ def parse(page: str) -> Node:
                 node = node.parent
             if node.tag == tag:
                 at = node.parent
-        if _dropped(tag, m[3]):
+        if (doubt := _doubt(tag, m[3])) == NEVER:
             skipped.append(tag)
             continue
-        node = Node(tag, at)
+        node = Node(tag, at, doubt)
         at.children.append(node)
         at = node
 
@@ -204,7 +250,7 @@ def main_text(page: str | None) -> str:
     """The article's blocks, each on one line, joined by an empty line."""
     if not page:
         return ""
-    blocks = (SPACE.sub(" ", html.unescape(x)).strip() for x in _blocks(main_nodes(parse(page))))
+    blocks = (SPACE.sub(" ", html.unescape(x)).strip() for x in _blocks(main_nodes(_without_asides(parse(page)))))
     return "\n\n".join(x for x in blocks if x)
 
 
