@@ -224,6 +224,23 @@ def test_license_labels(spark):
     assert found[5]["base_labels"] == "apache-2,cc-by-nc"
 
 
+def test_every_license_rule_passes_its_keywords():
+    rules = licenses.by_keyword(licenses.signature_rules())
+    versions = [(f"{name} version {v}", f"{label}-{v.replace(' ', '.')}") for label, names, vs in licenses.FAMILIES
+                for name in spelled(names) for v in vs]
+    singles = [(name, label) for label, names in licenses.SINGLE for name in spelled(names)]
+    commons = [(f"{name} 4 0", f"cc-{short.replace(' ', '-')}-4.0") for short, long in licenses.CREATIVE_COMMONS
+               for name in spelled(f"cc {short}|creative commons {long}")]
+    for text, label in versions + singles + commons:
+        assert [x[2] for x in licenses.detections(f"under {text}", rules)] == [label], text
+
+
+def spelled(pattern: str) -> list[str]:
+    """A text for each alternative of a license's names."""
+    plain = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", pattern).replace("[cs]", "s").replace("?", "")
+    return plain.split("|")
+
+
 def test_page_text():
     body = "<h1>Tit&eacute;l</h1><p>First, long, paragraph with\n text that is, well, long enough.<p>Second <a href=x>link</a> one, and more."
     page = ("<body><header><p>Site, with, a, long, header, line</p></header><div class='cookie-notice'><p>We, use, cookies, ok?"

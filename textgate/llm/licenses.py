@@ -1,8 +1,9 @@
 """License detection by ordered signature rules over normalised words.
 
-Rules are regular expressions over a text's words, joined by single blanks. A text is matched only if it holds one of
-the rules' keywords. Overlapping detections are settled in order: a match inside a longer one is dropped, and of two
-matches of the same words the rule of higher priority stays. Null and empty texts have no words and no labels.
+Rules are regular expressions over a text's words, joined by single blanks. A rule is tried only on texts that hold one
+of its keywords, which are taken from its own expression. Overlapping detections are settled in order: a match inside a
+longer one is dropped, and of two matches of the same words the rule of higher priority stays. Null and empty texts have
+no words and no labels.
 """
 
 from __future__ import annotations
@@ -75,41 +76,48 @@ CREATIVE_COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 class Rule(NamedTuple):
     label: str
     pattern: re.Pattern[str]
-    keyword: str  # every match holds it
+    keywords: tuple[str, ...]  # every match holds one of them
     priority: int
 
 
+def keywords(text: str) -> tuple[str, ...]:
+    """The longest fixed part of each alternative of a pattern, whose groups hold no further groups."""
+    flat = re.sub(r"\(\?[:!][^()]*\)\??|\[[^]]*\]\??|.\?", "\0", text)
+    return tuple(dict.fromkeys(max(x.split("\0"), key=len) for x in flat.split("|")))
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority: exact versions, then families and names, then general notices."""
     exact, named = [], []
     for family, names, versions in FAMILIES:
-        keyword = "licen" if "|" not in names and "licen" in names else ""
         for version in versions:
             tail = rf"(?: v| version)? ?v?{version}" + (r"(?: 0)?" if " " not in version else "") + r"(?! \d)"
-            exact.append((f"{family}-{version.replace(' ', '.')}", rf"(?:{names}){tail}", keyword))
-            exact.append((f"{family}-{version.replace(' ', '.')}+", rf"(?:{names}){tail} or (?:any )?later", keyword))
-        named.append((family, names, keyword))
+            exact.append((f"{family}-{version.replace(' ', '.')}", rf"(?:{names}){tail}", names))
+            exact.append((f"{family}-{version.replace(' ', '.')}+", rf"(?:{names}){tail} or (?:any )?later", names))
+        named.append((family, names, names))
     for short, long in CREATIVE_COMMONS:
-        name, text = f"cc-{short.replace(' ', '-')}", rf"(?:cc {short}|creative commons {long})(?! (?:nc|nd|sa)\b)"
-        exact += [(f"{name}-{v.replace(' ', '.')}", rf"{text}(?: licen[cs]e)? {v}", "c") for v in
+        names = f"cc {short}|creative commons {long}"
+        name, text = f"cc-{short.replace(' ', '-')}", rf"(?:{names})(?! (?:nc|nd|sa)\b)"
+        exact += [(f"{name}-{v.replace(' ', '.')}", rf"{text}(?: licen[cs]e)? {v}", names) for v in
                   CREATIVE_COMMONS_VERSIONS]
-        named.append((name, text, "c"))
-    named += [(label, text, "") for label, text in SINGLE]
-    return [Rule(label, re.compile(rf"(?<!\S)(?:{text})(?!\S)"), keyword, i)
-            for i, (label, text, keyword) in enumerate(exact + named)]
+        named.append((name, text, names))
+    named += [(label, text, text) for label, text in SINGLE]
+    return [Rule(label, re.compile(rf"(?<!\S)(?:{text})(?!\S)"), keywords(names), i)
+            for i, (label, text, names) in enumerate(exact + named)]
 
 
-#: A text without any of these holds no rule's match.
-KEYWORDS = re.compile(r"licen[cs]e|gpl|gfdl|mpl|epl|eupl|cddl|lppl|cecill|odbl|\bcc|creative commons|bsd|"
-                      r"public domain|all rights reserved|proprietary|permission|redistribution|good not evil")
+def by_keyword(rules: list[Rule]) -> dict[str, list[Rule]]:
+    grouped: dict[str, list[Rule]] = {}
+    for rule in rules:
+        for keyword in rule.keywords:
+            grouped.setdefault(keyword, []).append(rule)
+    return grouped
 
 
-def detections(words: str, rules: list[Rule]) -> list[tuple[int, int, str]]:
+def detections(words: str, rules: dict[str, list[Rule]]) -> list[tuple[int, int, str]]:
     """(start, end, label) of the matches left after suppression, by place; ``words`` are joined by blanks."""
-    if not KEYWORDS.search(words):
-        return []
-    found = [(m.start(), -m.end(), rule.priority, rule.label) for rule in rules if rule.keyword in words
-             for m in rule.pattern.finditer(words)]
+    likely = {rule for keyword, own in rules.items() if keyword in words for rule in own}
+    found = [(m.start(), -m.end(), rule.priority, rule.label) for rule in likely for m in rule.pattern.finditer(words)]
     kept, reach = [], -1
     for start, end, _, label in sorted(found):  # a match inside another one starts later or ends earlier
         if -end > reach:
@@ -141,7 +149,7 @@ def scan(docs: DataFrame) -> DataFrame:
     version or a base phrase, 0 without labels.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rules = signature_rules()
+        rules = by_keyword(signature_rules())
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
