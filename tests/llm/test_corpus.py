@@ -235,6 +235,22 @@ def test_every_license_rule_passes_its_keywords():
         assert [x[2] for x in licenses.detections(f"under {text}", rules)] == [label], text
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+     "(at your option) any later version.", "gpl-3+"),
+    ("GNU Lesser General Public License as published by the Free Software Foundation; version 2.1 of the License.", "lgpl-2.1"),
+    ("GNU General Public License as published by the Free Software Foundation; either version 2, or (at your option) any "
+     "later version", "gpl-2+"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
+     "bsd-3"),
+    ("see http://www.apache.org/licenses/LICENSE-2.0", "apache-2"),
+    ("https://creativecommons.org/licenses/by-nc-sa/4.0/", "cc-by-nc-sa-4.0"),
+    ("https://creativecommons.org/licenses/by/3.0/", "cc-by-3.0")])
+def test_license_notices(text, label):
+    words = " ".join(licenses.WORD.findall(text.lower()))
+    assert [x[2] for x in licenses.detections(words, licenses.by_keyword(licenses.signature_rules()))] == [label]
+
+
 def spelled(pattern: str) -> list[str]:
     """A text for each alternative of a license's names."""
     plain = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", pattern).replace("[cs]", "s").replace("?", "")
@@ -333,3 +349,14 @@ def test_pipeline_drops_documents_four_fifths_alike(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
     assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
     assert near_duplicates.near_duplicates(docs).where("kept").count() == 2
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, text, "en"), (1, text, "en"), (2, None, "en"), (2, None, "en")],
+                                 "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
+        docs = saved(stage(spark, docs, ""), "stage")
+    assert sorted(tuple(r) for r in docs.select("doc_id", "text").collect()) == [(1, text), (2, None)]

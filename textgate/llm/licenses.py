@@ -64,6 +64,22 @@ SINGLE = (
     ("ms-rl", r"microsoft reciprocal licen[cs]e"), ("public-domain", r"(?:in|into|to) the public domain"),
     ("all-rights-reserved", r"all rights reserved"), ("proprietary", r"proprietary and confidential"),
 )
+#: Sentences of license texts and file headers, and addresses, that stand for one license.
+NOTICES = (
+    ("bsd-3", r"neither the names? of .{1,200}? (?:may|nor the names of its contributors may) be used to endorse or promote"),
+    ("bsd-4", r"all advertising materials mentioning features or use of this software must display"),
+    ("zlib", r"the origin of this software must not be misrepresented you must not claim that you wrote the original software"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("bsl-1", r"obtaining a copy of the software and accompanying documentation covered by this licen[cs]e"),
+    ("mpl-2", r"this source code form is subject to the terms of the mozilla public licen[cs]e v 2 0"),
+    ("mpl-1.1", r"the contents of this file are subject to the mozilla public licen[cs]e version 1 1"),
+    ("openssl", r"this product includes software developed by the openssl project"),
+    ("apache-2", r"apache org licen[cs]es licen[cs]e 2 0"), ("mit", r"opensource org licen[cs]es? mit"),
+    ("isc", r"opensource org licen[cs]es? isc"), ("cc0", r"creativecommons org publicdomain zero 1 0"),
+)
+#: What stands between the name of a GNU license and its version in the usual notice, and after the version.
+PUBLISHED = r" as published by the free software foundation(?: either| only)?"
+LATER = r" or (?:at your option )?(?:any )?later(?: version)?"
 #: Creative Commons terms in their official order, with their names in running text.
 CREATIVE_COMMONS = (
     ("by", "attribution"), ("by nc", "attribution non ?commercial"), ("by nd", "attribution no ?deriv(?:ative)?s"),
@@ -93,15 +109,21 @@ def signature_rules() -> list[Rule]:
         for version in versions:
             tail = rf"(?: v| version)? ?v?{version}" + (r"(?: 0)?" if " " not in version else "") + r"(?! \d)"
             exact.append((f"{family}-{version.replace(' ', '.')}", rf"(?:{names}){tail}", names))
-            exact.append((f"{family}-{version.replace(' ', '.')}+", rf"(?:{names}){tail} or (?:any )?later", names))
+            exact.append((f"{family}-{version.replace(' ', '.')}+", rf"(?:{names}){tail}{LATER}", names))
+            if family in ("gpl", "lgpl", "agpl"):
+                notice = rf"(?:{names}){PUBLISHED}{tail}(?: of the licen[cs]e)?"
+                exact.append((f"{family}-{version.replace(' ', '.')}", notice, names))
+                exact.append((f"{family}-{version.replace(' ', '.')}+", notice + LATER, names))
         named.append((family, names, names))
     for short, long in CREATIVE_COMMONS:
         names = f"cc {short}|creative commons {long}"
         name, text = f"cc-{short.replace(' ', '-')}", rf"(?:{names})(?! (?:nc|nd|sa)\b)"
         exact += [(f"{name}-{v.replace(' ', '.')}", rf"{text}(?: licen[cs]e)? {v}", names) for v in
                   CREATIVE_COMMONS_VERSIONS]
+        address = f"creativecommons org licenses {short}"
+        exact += [(f"{name}-{v.replace(' ', '.')}", f"{address} {v}", address) for v in CREATIVE_COMMONS_VERSIONS]
         named.append((name, text, names))
-    named += [(label, text, text) for label, text in SINGLE]
+    named += [(label, text, text) for label, text in NOTICES + SINGLE]
     return [Rule(label, re.compile(rf"(?<!\S)(?:{text})(?!\S)"), keywords(names), i)
             for i, (label, text, names) in enumerate(exact + named)]
 
