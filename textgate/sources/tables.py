@@ -140,18 +140,22 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def read_table_stream(spark: SparkSession, base: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a gateway table with its declared schema.
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of ``path``, a single Parquet file or a folder that keeps receiving new files.
 
-    ``base/name.parquet`` may be a single file or a folder that keeps receiving new files. A
-    single file is streamed from its parent folder with a glob filter, so sibling tables in the
-    same folder are not picked up.
+    A single file is streamed from its parent folder with a glob filter, so other files in the same
+    folder are not picked up.
     """
-    path = table_path(base, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path) or ".")
+
+
+def read_table_stream(spark: SparkSession, base: str, name: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a gateway table with its declared schema."""
+    return stream_parquet(spark, table_path(base, name), SCHEMAS[name], max_files_per_trigger)
