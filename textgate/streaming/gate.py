@@ -23,8 +23,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (set before a stateful query first starts)."""
+    """Keep streaming state in RocksDB (set before a stateful query first starts).
+
+    Each state partition has a store of its own, so files grow as needed: preallocated ones
+    take 5 MB of disk a partition, whatever it holds."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 
 
 def _trigger(writer, available_now: bool, interval: str):
