@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textgate.llm.hashing import LOWER
+from textgate.llm.hashing import BASE, LOWER, U, mix
 from textgate.llm.tables import saved
 
 FOLDS, HELD_OUT = 5, 1
@@ -105,10 +105,139 @@ class Lattice:
                 after[start] = a + math.log1p(math.exp(b - a)) if b > -math.inf else a
 
 
+class WordLattices:
+    """``Lattice`` over many words at once: words of one length share every step of the recursions.
+
+    Substrings are looked up by a 64-bit hash of their characters. A length that few words have is left to ``Lattice``, so one
+    very long word costs no array operation for each of its characters.
+    """
+
+    FEW = 12
+    _SLOTS = 1 << 20
+
+    def __init__(self, scores: dict[str, float]) -> None:
+        self.pieces = list(scores)
+        self._one = Lattice(scores)
+        self._place = {piece: i for i, piece in enumerate(self.pieces)}
+        sizes = np.array([len(x) for x in self.pieces])
+        hashes = np.zeros(len(sizes), U)
+        for size in set(sizes.tolist()):
+            of_size = np.flatnonzero(sizes == size)
+            hashes[of_size] = list(self._hashes(self._codes([self.pieces[i] for i in of_size])))[-1][:, 0]
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        self._maybe = np.zeros(self._SLOTS, bool)
+        self._maybe[hashes % U(self._SLOTS)] = True
+        self._longest = int(sizes.max())
+        #: Log probabilities of the pieces, then of characters that are spelt in bytes.
+        self._scores = np.array([*scores.values()])
+        self._spelt: dict[int, tuple[int, list[int]]] = {}
+
+    @staticmethod
+    def _codes(words: list[str]) -> np.ndarray:
+        return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).astype(U)
+
+    def _hashes(self, codes: np.ndarray, longest: int | None = None) -> Iterator[np.ndarray]:
+        """For each size from 1: the hashes of all substrings, by word and start."""
+        found = np.zeros((len(codes), codes.shape[1] + 1), U)
+        for size in range(1, min(codes.shape[1], longest or codes.shape[1]) + 1):
+            found = mix(found[:, :-1] * BASE + codes[:, size - 1:] + U(size))
+            yield found
+
+    def _arcs(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each size from 1: the piece (-1: none) and its log probability, by start and word."""
+        arcs = []
+        for hashes in self._hashes(codes, self._longest):
+            hashes = hashes.T
+            piece = np.full(hashes.shape, -1)
+            likely = self._maybe[hashes % U(self._SLOTS)]
+            wanted = hashes[likely]
+            at = np.minimum(np.searchsorted(self._sorted, wanted), len(self._sorted) - 1)
+            piece[likely] = np.where(self._sorted[at] == wanted, self._order[at], -1)
+            if not arcs and (piece < 0).any():
+                own = codes.T[piece < 0]
+                chars, place = np.unique(own, return_inverse=True)
+                piece[piece < 0] = np.array([self._spell(c) for c in chars.tolist()])[place]
+            arcs.append((piece, np.where(piece < 0, -np.inf, self._scores[piece])))
+        return arcs
+
+    def _spell(self, char: int) -> int:
+        if char not in self._spelt:
+            parts = [self._place[f"<0x{b:02X}>"] for b in chr(char).encode("utf-8", "replace")]
+            self._spelt[char] = len(self._scores), parts
+            self._scores = np.append(self._scores, self._scores[parts].sum())
+        return self._spelt[char][0]
+
+    def _by_length(self, words: list[str]) -> Iterator[np.ndarray]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(sizes, kind="stable")
+        yield from np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if len(order) else ()
+
+    @staticmethod
+    def _total(logs: list[np.ndarray]) -> np.ndarray:
+        """Log of the sum of probabilities, word by word; an end that nothing reaches has probability 0."""
+        logs = np.stack(logs)
+        top = logs.max(axis=0)
+        base = np.where(np.isinf(top), 0, top)
+        with np.errstate(divide="ignore"):
+            return base + np.log(np.exp(logs - base).sum(axis=0))
+
+    def _forward(self, arcs: list[tuple[np.ndarray, np.ndarray]], length: int) -> list[np.ndarray]:
+        log = [np.zeros(arcs[0][0].shape[1])]
+        for end in range(1, length + 1):
+            log.append(self._total([log[end - k] + arcs[k - 1][1][end - k] for k in range(1, min(end, len(arcs)) + 1)]))
+        return log
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        out = np.zeros(len(words))
+        for group in self._by_length(words):
+            same = [words[i] for i in group]
+            if len(same) <= self.FEW:
+                out[group] = [self._one.log_probability(x) for x in same]
+            else:
+                codes = self._codes(same)
+                out[group] = self._forward(self._arcs(codes), codes.shape[1])[-1]
+        return out
+
+    def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+        """The expected number of uses of each piece in all ``words``, each taken as often as ``counts`` says."""
+        uses = np.zeros(len(self.pieces))
+        for group in self._by_length(words):
+            same, often = [words[i] for i in group], counts[group].astype(float)
+            if len(same) <= self.FEW:
+                for word, n in zip(same, often, strict=True):
+                    for piece, use in self._one.expected(word):
+                        uses[self._place[piece]] += n * use
+                continue
+            codes = self._codes(same)
+            length, arcs = codes.shape[1], self._arcs(codes)
+            before = self._forward(arcs, length)
+            after = [np.zeros(len(same))]  # from the end
+            for start in range(length - 1, -1, -1):
+                after.append(self._total([arcs[k - 1][1][start] + after[length - start - k]
+                                          for k in range(1, min(length - start, len(arcs)) + 1)]))
+            found = np.zeros(len(self._scores))
+            for size, (piece, log) in enumerate(arcs, 1):
+                for start in range(length - size + 1):
+                    real = piece[start] >= 0
+                    use = np.exp((before[start] + log[start] + after[length - start - size] - before[-1])[real])
+                    found += np.bincount(piece[start][real], use * often[real], len(found))
+            uses += found[: len(uses)]
+            for place, parts in self._spelt.values():
+                if place < len(found) and found[place]:
+                    np.add.at(uses, parts, found[place])
+        return uses
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER).split()
 
 
+def _spoken(words: pd.Series) -> list[str]:
+    """Words as the pieces spell them, with the mark of a word's start."""
+    return ["▁" + bytes(w).decode("utf-8", "replace") for w in words]
+
+
 def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT
 
@@ -151,13 +280,12 @@ def score_texts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     first = spark.sparkContext.broadcast(pieces)
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice, uses = Lattice(first.value), Counter()
+        lattices = WordLattices(first.value)
+        uses = np.zeros(len(lattices.pieces))
         for batch in batches:
-            for word, n in zip(batch["word"], batch["n"], strict=True):
-                for piece, use in lattice.expected("▁" + bytes(word).decode("utf-8", "replace")):
-                    uses[piece] += n * use
-        if uses:
-            yield pd.DataFrame({"piece": list(uses), "uses": list(uses.values())})
+            uses += lattices.expected(_spoken(batch["word"]), batch["n"].to_numpy())
+        used = np.flatnonzero(uses)
+        yield pd.DataFrame({"piece": [lattices.pieces[i] for i in used], "uses": uses[used]})
 
     trained = counts.where((F.col("n") > 0) & (F.length("word") > 0))
     uses = {r["piece"]: r["uses"] for r in  # a row for each piece of the vocabulary at most
@@ -170,10 +298,10 @@ def score_texts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
     floor = total + SMOOTHING * (distinct + 1)
 
     def value(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lattice = Lattice(model.value)
+        lattices = WordLattices(model.value)
         for batch in batches:
-            marginal = [end_score if not w else lattice.log_probability("▁" + bytes(w).decode("utf-8", "replace"))
-                        / _LOG10 for w in batch["word"]]
+            marginal = lattices.log_probabilities(_spoken(batch["word"])) / _LOG10
+            marginal[batch["word"].map(len).to_numpy() == 0] = end_score
             yield batch.assign(base=np.log10((batch["n"] + SMOOTHING) / floor), lattice=marginal)
 
     values = saved(counts.mapInPandas(value, "word binary, n long, base double, lattice double"), "word-scores")
