@@ -3,24 +3,29 @@
 Every paragraph passes points for its length and commas to its ancestors: all to the parent, half to the grandparent, a
 third to the next and so on. A container's points are discounted by the share of its text that stands in links. The
 best container leads to the article: all text of the enclosing article or main element is kept, and what stands beside
-the container or beside one of its ancestors, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left out by their tag, role, class or id. A form, role,
-class or id does not count where the element holds most of the page's text: then it is wrapped around the article.
+the container or beside one of its ancestors, unless it is mostly links. Menus, headers, footers, sidebars, notices, adverts,
+forms and comments are left out by their tag, role, class or id. A form, role, class or id does not count where the element
+is wrapped around the article: where it holds more text than all that is beyond doubt, and has an article element or a heading
+if the rest has one. Adverts are always left out.
 
-A null or empty page has an empty text. Markup that is never closed ends with its container.
+A null or empty page has an empty text. Markup that is never closed ends with its container; a tag that is never closed takes the
+rest of the page, as in browsers. Time grows in proportion to the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
-                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Quotes count only after an equals sign. Nothing is read twice, however broken the tags are.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|"
+                   r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"']+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))|([^\s=/\"']+)")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe svg math object canvas".split())
@@ -34,16 +39,19 @@ ENDS_PARAGRAPH = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "html",
 ITEMS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "td": ("tr", "table"), "th": ("tr", "table"),
          "tr": ("table",), "option": ("select",)}
 UNLIKELY = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
+    r"(?:^|[\s_-])(?:promo|banner|cookies?|consent|gdpr|notice|alert|popup|modal|"
     r"overlay|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|widget|related|"
     r"recommended|share|sharing|social|comments?|disqus|replies|respond|pagination|pager|login|signup|search|toolbar|"
     r"hidden|skip)(?:$|[\s_-]|\d)", re.I)
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?)(?:$|[\s_-]|\d)", re.I)
 #: Text of its own beside an article, often longer than it.
 SEPARATE = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond|related|recommended)(?:$|[\s_-]|\d)", re.I)
 #: Names that tell what an element has or lacks, not what it is.
-STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|comments?[_-](?:open|closed))(?!\S)", re.I)
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|ad-free|comments?[_-](?:open|closed))(?!\S)", re.I)
 UNLIKELY_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu".split())
 SPACE = re.compile(r"\s+")
+#: Points reach this many ancestors.
+FAR = 50
 
 
 class Node:
@@ -68,6 +76,8 @@ def _doubt(tag: str, attributes: str) -> int:
             or "display:none" in found.get("style", "").replace(" ", "").lower()):
         return NEVER
     names = [STATES.sub(" ", found.get(x, "")) for x in ("class", "id")]
+    if any(map(ADVERT.search, names)):
+        return NEVER
     if any(map(SEPARATE.search, names)):
         return APART
     return ASIDE if found.get("role", "").lower() in UNLIKELY_ROLES or any(map(UNLIKELY.search, names)) else form
@@ -80,23 +90,31 @@ def _without_asides(root: Node) -> Node:
         nodes += [x for x in node.children if isinstance(x, Node)]
     if not any(x.doubt for x in nodes):
         return root
+    signs: dict[int, int] = {}  # 2 for an article, 1 for a heading, as far as it is beyond doubt
+    within: dict[int, int] = {}  # the same with all that the element holds
+    for node in reversed(nodes):
+        own = 2 if node.tag in ("article", "main") else int(node.tag in HEADINGS)
+        below = [x for x in node.children if isinstance(x, Node)]
+        signs[id(node)] = max([own, *(signs[id(x)] for x in below if not x.doubt)])
+        within[id(node)] = max([own, *(within[id(x)] for x in below)])
     for least in (APART, NEVER):  # doubts from here on count as no text
         held: dict[int, int] = {}
         for node in reversed(nodes):
             held[id(node)] = 0 if node.tag == "a" or node.doubt >= least else sum(
                 len(x.strip()) if isinstance(x, str) else held[id(x)] for x in node.children)
-        plain, opened = 0, [root]
+        plain, sign, opened = 0, 0, [root]
         while opened:
             doubtful = []
             for node in opened:
                 node.doubt = NONE
+                sign = max(sign, signs[id(node)])
                 for x in node.children if node.tag != "a" else ():
                     if isinstance(x, str):
                         plain += len(x.strip())
                     else:
                         (doubtful if x.doubt else opened).append(x)
             most = max((held[id(x)] for x in doubtful), default=0)
-            opened = [x for x in doubtful if held[id(x)] > plain and 2 * held[id(x)] >= most]
+            opened = [x for x in doubtful if held[id(x)] > plain and 2 * held[id(x)] >= most and within[id(x)] >= sign]
         if plain:
             break
     for node in nodes:
@@ -108,7 +126,17 @@ def parse(page: str) -> Node:
     """The page as a tree of nodes and strings, without the parts that are never article text."""
     root = at = Node("html", None)
     skipped: list[str] = []  # open elements from the dropped one on
+    opened: Counter[str] = Counter()  # open elements of the tree, by tag
+    inside: Counter[str] = Counter()  # open elements of the dropped part
+    unclosed: set[str] = set()  # raw elements that have no end from here on
     end = 0
+
+    def leave(node: Node) -> None:
+        nonlocal at
+        while at is not node.parent:
+            opened[at.tag] -= 1
+            at = at.parent
+
     while True:
         m = TOKEN.search(page, end)
         text = page[end: m.start() if m else len(page)]
@@ -124,18 +152,23 @@ def parse(page: str) -> Node:
             continue
         if m[1]:
             if skipped:
-                if tag in skipped:
-                    while skipped.pop() != tag:
-                        pass
+                while inside[tag]:
+                    inside[last := skipped.pop()] -= 1
+                    if last == tag:
+                        break
+                continue
+            if not opened[tag]:
                 continue
             node = at
             while node is not None and node.tag != tag:
                 node = node.parent if node.tag not in ("table", "article") or tag in BLOCKS else None
             if node is not None and node.parent is not None:
-                at = node.parent
+                leave(node)
             continue
         if tag in RAW:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, end)
+            close = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, end)
+            if not close:
+                unclosed.add(tag)
             end = close.end() if close else len(page) if tag in ("script", "style") else end
             continue
         if tag in VOID:
@@ -145,24 +178,27 @@ def parse(page: str) -> Node:
         if skipped:
             if not m[3].endswith("/"):
                 skipped.append(tag)
+                inside[tag] += 1
             continue
-        if tag in ENDS_PARAGRAPH:
+        if tag in ENDS_PARAGRAPH and opened["p"]:
             node = at
             while node.parent is not None and node.tag not in BLOCKS:
                 node = node.parent
             if node.tag == "p":
-                at = node.parent
-        if tag in ITEMS:
+                leave(node)
+        if tag in ITEMS and opened[tag]:
             node = at
             while node.parent is not None and node.tag != tag and node.tag not in ITEMS[tag]:
                 node = node.parent
             if node.tag == tag:
-                at = node.parent
+                leave(node)
         if (doubt := _doubt(tag, m[3])) == NEVER:
             skipped.append(tag)
+            inside = Counter((tag,))
             continue
         node = Node(tag, at, doubt)
         at.children.append(node)
+        opened[tag] += 1
         at = node
 
 
@@ -184,7 +220,7 @@ def _measure(root: Node) -> dict[int, tuple[int, int]]:
         if size >= 25 and (node.tag in ("p", "pre", "blockquote", "td") or node.tag in BLOCKS and direct):
             points = 1 + sum(x.count(",") for x in own) + min(size / 100, 3)
             above, share = node.parent, 1
-            while above is not None:
+            while above is not None and share <= FAR:
                 above.points += points / share
                 above, share = above.parent, share + 1
     return sizes
@@ -216,16 +252,19 @@ def main_nodes(root: Node) -> list[Node | str]:
             return inside or density(x) < 0.25
         return sizes[id(x)][0] > 0 and density(x) < (0.5 if inside else 0.25)
 
-    found: list[Node | str] = [best]
+    before: list[Node | str] = []  # from the container outwards
+    after: list[Node | str] = []
+    container = best
     while best.parent is not None:
         around = best.parent.children
         at = next(i for i, x in enumerate(around) if x is best)
         loose = [(len(x.strip()), 0) if isinstance(x, str) else sizes[id(x)] for x in around if is_loose(x)]
         prose = sum(x[1] for x in loose) < 0.25 * sum(x[0] for x in loose)
-        found = [*filter(belongs, around[:at]), *found, *filter(belongs, around[at + 1:])]
+        before += reversed([*filter(belongs, around[:at])])
+        after += filter(belongs, around[at + 1:])
         best = best.parent
         inside = inside and best is not whole
-    return found
+    return [*reversed(before), container, *after]
 
 
 def _blocks(nodes: list[Node | str]) -> Iterator[str]:
