@@ -360,3 +360,46 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeats):
         docs = saved(stage(spark, docs, ""), "stage")
     assert sorted(tuple(r) for r in docs.select("doc_id", "text").collect()) == [(1, text), (2, None)]
+
+
+@pytest.mark.parametrize("job", [quality.assess, repeated_passages.without_repeats])
+def test_columns_named_as_working_columns_stay(spark, job):
+    names = ["_q", "_full", "_h", "_w", "_good", "_all", "own", "_row", "_known", "_codes", "_starts", "_borders", "a.b"]
+    docs = spark.createDataFrame([(1, "One two. " * 40, *names)], ["doc_id", "text", *names])
+    row = job(docs).collect()[0]
+    assert [row[c] for c in names] == names
+
+
+def brute_places(text: str) -> list[tuple[int, int, str]]:
+    words = text.split(" ")
+    return sorted((i, i + len(p) - 1, label) for phrase, label in licenses.BASE_PHRASES.items() for p in [phrase.split(" ")]
+                  for i in range(len(words)) if words[i: i + len(p)] == p)
+
+
+def test_phrase_places_equal_all_word_positions():
+    rng = random.Random(4)
+    pool = " ".join(licenses.BASE_PHRASES).split(" ")
+    for _ in range(200):
+        text = " ".join(rng.choice([*pool, *licenses.BASE_PHRASES, "x"]) for _ in range(rng.randint(0, 40)))
+        assert sorted(licenses.phrase_places(text)) == brute_places(text)
+    text = " ".join(["under the mit license"] * 80_000)
+    assert len(licenses.phrase_places(text)) == 80_000
+
+
+@pytest.mark.parametrize(("line", "bad"), [
+    # Made-up lines, one or two for each rule.
+    ("A plain sentence, nothing else.", False), ("#$%# * <a> | &&", True), ("words " * 60, True), ("words. " * 60, False),
+    ("ALL OF THIS LINE IS LOUD", True), ("TOO SHORT", False), ("Home | News | Sport | Mail", True),
+    ("One | two", True), ("Long entries, " * 12 + "» more » and » more.", False),
+    ("Please accept cookies to go on.", True), ("He did not subscribe to our view.", True), ("A signing in the town.", False)])
+def test_line_rules(spark, line, bad):
+    docs = spark.createDataFrame([(line,)], "line string")
+    assert docs.select(quality.bad_line(F.col("line"))).first()[0] is bad
+
+
+def test_documents_that_lose_too_much_are_rejected(spark):
+    good, menu = " ".join(f"word{i}" for i in range(24)) + ".", "Home | News | Sport | Mail"
+    texts = [good + "\n" + menu, "\n".join([good, *[f"{menu} {i}" for i in range(12)]])]
+    found = by_id(quality.assess(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert (found[0]["kept"], found[0]["clean_text"], found[0]["lost_chars"]) == (True, good, len(menu))
+    assert not found[1]["base_failed"] and not found[1]["kept"]

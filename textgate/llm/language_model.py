@@ -285,7 +285,8 @@ def score_texts(docs: DataFrame, pieces: dict[str, float]) -> DataFrame:
         for batch in batches:
             uses += lattices.expected(_spoken(batch["word"]), batch["n"].to_numpy())
         used = np.flatnonzero(uses)
-        yield pd.DataFrame({"piece": [lattices.pieces[i] for i in used], "uses": uses[used]})
+        if len(used):
+            yield pd.DataFrame({"piece": [lattices.pieces[i] for i in used], "uses": uses[used]})
 
     trained = counts.where((F.col("n") > 0) & (F.length("word") > 0))
     uses = {r["piece"]: r["uses"] for r in  # a row for each piece of the vocabulary at most

@@ -152,9 +152,10 @@ def phrase_places(words: str) -> list[tuple[int, int, str]]:
     """(first word, last word, label) of every place of a base phrase, counted in words from 0."""
     padded, out = f" {words} ", []
     for phrase, label in BASE_PHRASES.items():
-        at = padded.find(f" {phrase} ")
+        at, before, first = padded.find(f" {phrase} "), 0, 0
         while at >= 0:
-            first = padded.count(" ", 0, at)
+            first += padded.count(" ", before, at)
+            before = at
             out.append((first, first + phrase.count(" "), label))
             at = padded.find(f" {phrase} ", at + 1)
     return out

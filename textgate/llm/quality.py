@@ -27,6 +27,9 @@ SEPARATORS = r"[|»›•·]"
 SENTENCE_MARK = r"[.!?…;:。！？]"
 SYMBOLS = r"[#*$%&|<>]"
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text",
+            "lost_chars", "kept")
+
 
 def _count(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
@@ -72,7 +75,7 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     own = [c for c in docs.columns if c not in MEASURES]
-    base = docs.select(*[F.col(f"`{c}`") for c in own], F.struct(
+    base = docs.select(F.struct(*[F.col(f"`{c}`") for c in own]).alias("own"), F.struct(
         F.array_remove(F.split(whole, WORD_GAP), "").alias("words"), F.split(whole, "\n").alias("lines"),
         _count(whole, SYMBOLS).alias("symbols")).alias("_q"))
     words, lines = F.col("_q.words"), F.col("_q.lines")
@@ -91,18 +94,15 @@ def assess(docs: DataFrame, text: str = "text") -> DataFrame:
         F.col("_q.symbols").cast("long").alias("n_symbols"),
         (F.size("_full") - F.size(F.array_distinct("_full"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("_w")).cast("long").alias("n_repeat_words"),
-        F.when(F.size("_good") == F.size("_full"), whole).otherwise(F.concat_ws("\n", "_good")).alias("clean_text"),
+        F.when(F.size("_good") == F.size("_full"), F.coalesce(F.col(f"own.`{text}`"), F.lit("")))
+        .otherwise(F.concat_ws("\n", "_good")).alias("clean_text"),
         (full_size - F.length(F.concat_ws("", "_good"))).cast("long").alias("lost_chars"), full_size.alias("_all"))
     # A generated row keeps filters on the measures above this step; pushed below it they would compute them per word.
-    step = step.select(*[F.col(f"`{c}`") for c in own], F.inline(F.array(measures)))
+    step = step.select("own", F.inline(F.array(measures)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (step.withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (100 * F.col("lost_chars") <= MAX_LOST_PERCENT * F.col("_all")))
-            .drop("_all"))
-
-
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text",
-            "lost_chars", "kept")
+            .select("own.*", *MEASURES))
 
 
 def quality_rules(spark: SparkSession, base: str) -> DataFrame:

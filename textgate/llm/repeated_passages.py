@@ -147,8 +147,8 @@ def spread(borders: DataFrame) -> tuple[DataFrame, DataFrame]:
         crowded = saved(borders.groupBy("key").count().where(F.col("count") > CROWD).select("key"), "crowded")
         if crowded.isEmpty():
             break
-        few.append(borders.join(F.broadcast(crowded), "key", "left_anti"))
-        shared = borders.join(F.broadcast(crowded), "key", "left_semi")
+        few.append(borders.join(crowded, "key", "left_anti"))
+        shared = borders.join(crowded, "key", "left_semi")
         known.append(shared.where("size = 1").select("row", F.col("first").alias("start")))
         borders = saved(shared.where("size > 1").mapInPandas(_grown, borders.schema), "borders")
     none = borders.select("row", F.col("first").alias("start")).where(F.lit(False))
@@ -286,14 +286,17 @@ def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     that was cut in two is left out of ``text``. Without ``with_text``, ``text`` is null.
     """
     buckets = 2 * partitions(docs.sparkSession)
-    docs = docs.drop(*MEASURES).withColumn("_row", F.xxhash64("doc_id", "text"))
+    own = [c for c in docs.columns if c not in MEASURES]
+    # All columns but the text travel in one, so none can clash with those added on the way.
+    docs = docs.select(F.xxhash64("doc_id", "text").alias("_row"), "text",
+                       F.struct(*[F.col(f"`{c}`") for c in own if c != "text"]).alias("own"))
     repeated = (docs.select(F.col("_row").alias("row"), "text").mapInPandas(_find(buckets), "bucket long, found binary")
                 .groupBy("bucket").applyInPandas(_settle, "row long, code long")
                 .groupBy(F.col("row").alias("_row")).agg(F.collect_list("code").alias("_codes")))
-    plain = T.StructType([f for f in docs.schema if f.name != "_codes"])
+    plain = docs.schema
     measured = T.StructType([*plain, *(T.StructField(c, from_arrow_type(t)) for c, t in MEASURES.items())])
     first = measured.add("_known", "binary").add("_borders", T.ArrayType(from_arrow_type(BORDER)))
-    done = saved(docs.join(repeated.hint("shuffle_hash"), "_row", "left").select(*plain.names, "_codes")
+    done = saved(docs.join(repeated, "_row", "left").select(*plain.names, "_codes")
                  .mapInArrow(_cut_out(with_text, last=False), first), "passages")
 
     borders = done.select(F.explode("_borders").alias("b")).select("b.*")
@@ -303,7 +306,8 @@ def without_repeats(docs: DataFrame, with_text: bool = True) -> DataFrame:
     unsettled = done.where("n_bytes is null").select(*plain.names, "_known")
     rest = unsettled.join(starts, "_row", "left").select(*plain.names, "_known", "_starts").mapInArrow(
         _cut_out(with_text, last=True), T.StructType(measured.fields[: len(plain) + len(MEASURES)]))
-    return done.where("n_bytes is not null").select(*plain.names, *MEASURES).unionByName(rest).drop("_row")
+    return done.where("n_bytes is not null").select(*plain.names, *MEASURES).unionByName(rest).select(
+        *["text" if c == "text" else F.col(f"own.`{c}`") for c in own], *MEASURES)
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
