@@ -132,9 +132,16 @@ def _linked(a: str, b: str, percent: int) -> Column:
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); the component is the smallest id that can be reached.
 
-    Every turn takes the smallest neighbouring label and then that label's own label, so paths halve.
+    First each id passes its smaller neighbours on to the smallest of them. That keeps what is connected, and the many links of
+    a group of copies to the same few documents become one each. Then every turn takes the smallest neighbouring label and
+    that label's own label, so paths halve.
     """
-    both = saved(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct(), "links")
+    ends = links.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+    least = ends.groupBy("high").agg(F.min("low").alias("least"))
+    stars = (ends.join(least, "high").select("least", F.col("low").alias("id")).distinct()
+             .union(least.select("least", "high")))
+    both = saved(stars.select(F.col("least").alias("a"), F.col("id").alias("b"))
+                 .union(stars.select("id", "least")).distinct(), "links")
     labels = saved(both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("component")), "labels")
     while True:
         near = (both.join(labels, both["b"] == labels["id"]).groupBy(F.col("a").alias("id"))
