@@ -403,7 +403,81 @@ def retro_screen_added_terms(base):
     return _counter(out)
 
 
+def _lists(base):
+    """(name, terms in compared form, exact case, deep) of every loadable list."""
+    for p in _loadable(base):
+        cs = M.kind_cs(p["kind"])
+        yield p["name"], M.norm_terms(p["config"]["words"], cs), cs, M.kind_deep(p["kind"])
+
+
+def _holding(rows, terms, cs):
+    """term -> ids of the (id, strings) rows that hold it."""
+    found = defaultdict(set)
+    for key, strings in rows:
+        text = "\0".join(s if cs else M.lc(s) for s in strings if s is not None)
+        for t in terms:
+            if t in text:
+                found[t].add(key)
+    return found
+
+
+def _request_values(base):
+    return [(i, M.args_values(r["args"])) for i, r in _distinct_requests(base).items()]
+
+
+def term_hit_counts(base):
+    requests = _request_values(base)
+    calls = {deep: [(c["invocation_id"], M.tool_strings(c["arguments"], deep)) for c in table(base, "tool_invocations")]
+             for deep in (False, True)}
+    out = []
+    for name, terms, cs, deep in _lists(base):
+        in_requests, in_calls = _holding(requests, terms, cs), _holding(calls[deep], terms, cs)
+        out += [(name, t, len(in_requests[t]), len(in_calls[t])) for t in terms]
+    return _counter(out)
+
+
+def shorten_word_lists(base):
+    return _counter((name, t, min((x for x in terms if x in t and x != t), key=lambda x: (len(x), x), default=None))
+                    for name, terms, _, _ in _lists(base) for t in terms)
+
+
+def smallest_sufficient_lists(base):
+    requests, out = _request_values(base), []
+    for name, terms, cs, _ in _lists(base):
+        left, step = _holding(requests, terms, cs), 0
+        while any(left.values()):
+            step += 1
+            best = min(left, key=lambda t: (-len(left[t]), t))
+            covered = set(left[best])
+            out.append((name, step, best, len(covered)))
+            left = {t: ids - covered for t, ids in left.items()}
+    return _counter(out)
+
+
+def screen_request_fields_by_plugin(base):
+    plugins, paths = M.candidates(base, "prompt_pre_fetch"), M.route_paths(base)
+    return _counter((i, p["name"], next((k for k, v in r["args"] or [] if M.plugin_hit(p, [v])), None))
+                    for i, r in _distinct_requests(base).items() for p in plugins if M.in_scope_request(p, r, paths))
+
+
+def screen_traffic_log(base):
+    core = M.list_terms(base, "wordlist_core", cs=False)
+    decided = lambda strings: "rejected" if M.hits(strings, core) else "accepted"
+    out = [("prompt_requests", i, decided(values)) for i, values in _request_values(base)]
+    out += [("tool_invocations", c["invocation_id"], decided(M.tool_strings(c["arguments"])))
+            for c in table(base, "tool_invocations")]
+    for i, r in _distinct_logs(base).items():
+        valid, value = M.parse(r["payload"])
+        out.append(("payload_log", i, "invalid" if valid is False else decided(M.deep_strings(value))))
+    return _counter(out)
+
+
 EXPECTED = {
+    "term_hit_counts": term_hit_counts,
+    "shorten_word_lists": shorten_word_lists,
+    "smallest_sufficient_lists": smallest_sufficient_lists,
+    "screen_request_fields_by_plugin": screen_request_fields_by_plugin,
+    "screen_traffic_log": screen_traffic_log,
     "screen_json_column": screen_json_column,
     "screen_prompt_requests": screen_prompt_requests,
     "rejected_prompt_requests": rejected_prompt_requests,

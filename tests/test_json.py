@@ -116,7 +116,10 @@ def test_random_payloads_match_model(spark, args, ascii_only, extra):
 
 def test_overflowing_numbers_are_no_strings(spark):
     payloads = ['{"args":{"n":1e400}}', '{"args":[-1e999, "Infinity", "a, 1e500, b", 7]}', '{"args":{"n":' + "9" * 400 + "}}",
-                '{"args":"1e400"}']
+                '{"args":"1e400"}', '{"args":{"n":' + "9" * 250 + 'e99,"s":"x"}}']
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, payload string")
     found = {r["i"]: r["s"] for r in rows.select("i", args_strings(F.col("payload")).alias("s")).collect()}
-    assert found == {0: [], 1: ["Infinity", "a, 1e500, b"], 2: [], 3: ["1e400"]}
+    assert found == {0: [], 1: ["Infinity", "a, 1e500, b"], 2: [], 3: ["1e400"], 4: ["x"]}
+    m = Matcher(spark, [WordList.of("t", ["infinity"])])
+    flat = payload_flat(F.col("payload"), m)
+    assert [r[0] for r in rows.select(flat["first_blocked_key"]).collect()] == [None] * 5

@@ -145,3 +145,11 @@ def test_multi_list_automaton_matches_native(spark):
     assert res["native"] == res["automaton"]
     assert res["native"][0] == (True, False, False, False)
     assert res["native"][3] == (False, True, True, False)
+
+
+def test_variant_values_other_than_strings_are_skipped(spark):
+    rows = spark.sql("""SELECT to_variant_object(named_struct('d', date'2020-01-02', 'b', x'616263', 'f', double('Infinity'),
+        's', 'kept', 'l', array(named_struct('t', timestamp'2020-01-02 00:00:00', 's', 'too')))) AS v""")
+    rows = rows.selectExpr("v", "array(v) AS vs")
+    for name, want in (("v", {"kept", "too"}), ("vs", {"kept", "too"})):
+        assert set(rows.select(column_strings(rows, [name])).first()[0]) == want

@@ -25,10 +25,8 @@ from textgate.functions.strings import empty_strings
 
 # A JSON string token, optionally followed by the colon that makes it an object key.
 _STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+":?'
-# Consecutive pieces of a JSON text: strings, numbers and everything between them.
-_PIECE = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++|-'
-# What a number beyond the range of a double looks like; get_json_object would return it as a string.
-_HUGE_NUMBER = r"[0-9][eE]\+?[0-9]{3}|[0-9]{300}"
+# A number with all that stands between it and the number before: strings are skipped whole.
+_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)-?[0-9][0-9.eE+-]*+'
 
 
 def json_valid(payload: Column) -> Column:
@@ -58,11 +56,11 @@ def _args_kind(payload: Column) -> Column:
             .otherwise(schema))
 
 
-def _without_huge_numbers(payload: Column) -> Column:
-    """``payload`` with its numbers set to 0 if one of them may overflow; strings stay as they are."""
-    pieces = F.regexp_extract_all(payload, F.lit(_PIECE), 0)
-    zeroed = F.transform(pieces, lambda x: F.when(x.rlike("^-?[0-9]"), F.lit("0")).otherwise(x))
-    return F.when(payload.rlike(_HUGE_NUMBER), F.array_join(zeroed, "")).otherwise(payload)
+def _without_numbers(payload: Column) -> Column:
+    """``payload`` with every number set to 0; strings stay as they are.
+
+    A number beyond the range of a double would come back as the string ``Infinity``."""
+    return F.regexp_replace(payload, _TO_NUMBER, "$10")
 
 
 def _decode_string_tokens(text: Column) -> Column:
@@ -79,7 +77,7 @@ def args_strings(payload: Column, checked: bool = True) -> Column:
 
     With ``checked=False`` the caller has already established that the payload is valid."""
     kind = _args_kind(payload)
-    text = F.get_json_object(_without_huge_numbers(payload), "$.args")
+    text = F.get_json_object(_without_numbers(payload), "$.args")
     strings = (F.when(kind.isin("OBJECT", "ARRAY"), _decode_string_tokens(text))
                .when(kind == "STRING", F.array(text))
                .otherwise(empty_strings()))
@@ -97,7 +95,7 @@ def args_members(payload: Column) -> Column:
     document order; ``value`` is set only for members holding a string. Empty when args is
     missing or not an object; null for null or invalid payloads."""
     kind = _args_kind(payload)
-    members = F.from_json(F.get_json_object(payload, "$.args"), "map<string,variant>")
+    members = F.from_json(F.get_json_object(_without_numbers(payload), "$.args"), "map<string,variant>")
     entries = F.transform(
         F.map_entries(members),
         lambda e: F.struct(

@@ -231,6 +231,59 @@ def _first_udf(bc, token: str):
     return first_hit
 
 
+def _firsts_udf(bc, token: str, n_lists: int):
+    @F.pandas_udf("array<int>")
+    def firsts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        auto = _automaton(bc, token)
+
+        def one(strings) -> list[int]:
+            found = [0] * n_lists
+            for i, s in enumerate(strings if strings is not None else (), 1):
+                for owner in _lists_hit(auto, s, n_lists):
+                    found[owner] = found[owner] or i
+                if all(found):
+                    break
+            return found
+
+        for arrays in batches:
+            yield arrays.map(one)
+
+    return firsts
+
+
+def _terms_udf(bc, token: str):
+    @F.pandas_udf("array<string>")
+    def terms_found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        auto = _automaton(bc, token)
+        for texts in batches:
+            yield texts.map(lambda text: sorted({term for _, term in auto.iter(text)}) if text else [])
+
+    return terms_found
+
+
+def ship(spark: SparkSession, table: dict[str, object]) -> tuple:
+    """``table`` (term -> what its matches report) as a broadcast with the token of its automaton."""
+    key = (spark.sparkContext.applicationId, tuple((t, o if isinstance(o, str) else tuple(o)) for t, o in table.items()))
+    if key not in _SHIPPED:
+        _SHIPPED[key] = (spark.sparkContext.broadcast(table), uuid.uuid4().hex)
+    return _SHIPPED[key]
+
+
+def terms_in(spark: SparkSession, strings: Column, terms: Sequence[str], case_sensitive: bool) -> Column:
+    """Every one of ``terms`` that some string contains, as a sorted ``array<string>``; never null.
+
+    Overlapping terms and terms inside others are all found. ``terms`` are normalised already and were checked against
+    ``BroadcastLimits``."""
+    if not terms:
+        return F.array().cast("array<string>")
+    sep = separator_for(terms)
+    if sep is None or not HAVE_AUTOMATON:
+        arr = strings if case_sensitive else lowered(strings)
+        return F.array_sort(F.filter(F.lit(list(terms)), lambda t: F.coalesce(
+            F.exists(arr, lambda s: s.contains(t)), F.lit(False))))
+    return _terms_udf(*ship(spark, {t: t for t in terms}))(joined(strings, sep, case_sensitive))
+
+
 # --- compiled matcher -----------------------------------------------------------------------
 
 # Term tables already broadcast in this application: the same lists reuse one broadcast, so
@@ -288,13 +341,7 @@ class Matcher:
                 raise ValueError(
                     f"{len(owners)} terms ({n_chars} characters) exceed the broadcast bound; "
                     "use textgate.operators.large_lists for lists of this size")
-            sc = self.spark.sparkContext
-            key = (sc.applicationId, tuple((t, tuple(o)) for t, o in owners.items()))
-            bc = _SHIPPED.get(key)
-            if bc is None:
-                bc = (sc.broadcast(owners), uuid.uuid4().hex)
-                _SHIPPED[key] = bc
-            self._broadcasts[case_sensitive] = bc
+            bc = self._broadcasts[case_sensitive] = ship(self.spark, owners)
         return bc
 
     def hits(self, strings: Column) -> dict[str, Column]:
@@ -338,6 +385,20 @@ class Matcher:
         return native_first(arr, wl.terms)
 
 
+def first_hits(matcher: Matcher, strings: Column) -> dict[str, Column]:
+    """For each list of ``matcher``, the 1-based index of the first string that hits it, or 0: one pass for all lists."""
+    out: dict[str, Column] = {}
+    for case_sensitive in (False, True):
+        group = [wl for wl in matcher.lists if wl.case_sensitive == case_sensitive]
+        arr = strings if case_sensitive else lowered(strings)
+        if matcher.uses_automaton(case_sensitive):
+            firsts = _firsts_udf(*matcher._broadcast(case_sensitive), len(group))(arr)
+            out.update({wl.name: F.get(firsts, F.lit(i)) for i, wl in enumerate(group)})
+        else:
+            out.update({wl.name: native_first(arr, wl.terms) for wl in group})
+    return out
+
+
 def any_match(strings: Column, terms: Sequence[str], case_sensitive: bool = False) -> Column:
     """Native test of an ``array<string>`` against a short Python list of raw words."""
     wl = WordList.of("terms", terms, case_sensitive)

@@ -15,10 +15,14 @@ hit in another part.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def empty_strings() -> Column:
     """An empty ``array<string>`` literal."""
     return F.array().cast("array<string>")
@@ -45,9 +49,7 @@ def string_leaves(col: Column, dtype: T.DataType, deep: bool = True) -> Column:
     if isinstance(dtype, T.StringType):
         return F.array(col)
     if isinstance(dtype, T.VariantType):
-        from textgate.functions.json import value_strings
-
-        return _nonnull(value_strings(F.to_json(col)))
+        return _nonnull(variant_strings(col))
     if isinstance(dtype, T.StructType):
         parts = []
         for field in dtype.fields:
@@ -65,11 +67,43 @@ def string_leaves(col: Column, dtype: T.DataType, deep: bool = True) -> Column:
     return empty_strings()
 
 
+#: Types whose values keep their kind as JSON text; others turn into strings there.
+_PLAIN_VARIANT = (r"^(?:(?:[a-zA-Z_0-9]++|`[^`]*+`): |OBJECT|ARRAY|STRING|BIGINT|BOOLEAN|VOID|DECIMAL\([0-9,]+\)|[<>, ])*+$")
+
+
+def _walked(value):
+    """The strings of a VARIANT by the type of each value, in order."""
+    if value is None:
+        return None
+    found, left = [], [value.toPython()]
+    while left:
+        x = left.pop()
+        if isinstance(x, str):
+            found.append(x)
+        elif isinstance(x, (dict, list)):
+            left += reversed(list(x.values()) if isinstance(x, dict) else x)
+    return found
+
+
+def variant_strings(col: Column) -> Column:
+    """Every string inside a VARIANT, at any depth.
+
+    Values that hold only strings, booleans and finite numbers are read as JSON text. As text, dates, timestamps, binary
+    and overflowing numbers would be strings, so values that may hold them are walked one by one."""
+    from textgate.functions.json import value_strings
+
+    plain = F.schema_of_variant(col).rlike(_PLAIN_VARIANT)
+    return F.when(plain, value_strings(F.to_json(col))).otherwise(
+        F.udf(_walked, "array<string>")(F.when(~plain, col)))
+
+
 def _collection(arr: Column, elem: T.DataType, deep: bool) -> Column:
     if isinstance(elem, T.StringType):
         return arr
     if not _visited(elem, deep):
         return empty_strings()
+    if _has_variant(elem):  # its walk can't run inside a transform
+        return variant_strings(F.to_variant_object(arr))
     return F.flatten(F.transform(arr, lambda x: _nonnull(string_leaves(x, elem, deep=True))))
 
 
@@ -78,6 +112,10 @@ def _visited(dtype: T.DataType, deep: bool) -> bool:
     return isinstance(dtype, T.VariantType) or (deep and _has_strings(dtype))
 
 
+def _has_variant(dtype: T.DataType) -> bool:
+    return "variant" in dtype.simpleString()
+
+
 def _has_strings(dtype: T.DataType) -> bool:
     if isinstance(dtype, (T.StringType, T.VariantType)):
         return True
@@ -99,3 +137,7 @@ def column_strings(df, cols: list[str] | None = None, deep: bool = True) -> Colu
         if _has_strings(dtype):
             parts.append(string_leaves(F.col(name), dtype, deep=deep))
     return _concat(parts)
+
+
+# As in the matching module: executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

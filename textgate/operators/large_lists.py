@@ -88,22 +88,23 @@ def _slices_udf(shipped, widths: list[int], gram: int, longest: int):
 
 
 def matching_keys(df: DataFrame, key: list[str], strings: Column, terms: DataFrame,
-                  case_sensitive: bool = False, gram: int = GRAM) -> DataFrame:
+                  case_sensitive: bool = False, gram: int = GRAM, report: str = "list_name") -> DataFrame:
     """Distinct (``key``..., list_name) pairs where some string of the row contains some term
     of that list. ``terms`` has columns list_name and term, already normalised (lowercase when
-    the lists ignore case); ``strings`` is an ``array<string>`` of ``df``."""
+    the lists ignore case); ``strings`` is an ``array<string>`` of ``df``. With ``report="term"``
+    the pairs name the terms themselves."""
     s = (df.select(*key, F.explode(strings).alias("s"))
          .where(F.col("s").isNotNull() & (F.col("s") != "")))
     if not case_sensitive:
         s = s.withColumn("s", F.lower("s"))
-    keyed = terms.select("list_name", "term", _term_key(gram)("term").alias("piece"))
+    keyed = terms.select(*dict.fromkeys((report, "term")), _term_key(gram)("term").alias("piece"))
     size = terms.agg(F.count(F.lit(1)).alias("n"), F.max(F.length("term")).alias("longest"),
                      F.collect_set(F.least(F.length("term"), F.lit(gram))).alias("widths")).first()
     shipped = df.sparkSession.sparkContext.broadcast(_key_filter(keyed, size["n"]))
     slices = _slices_udf(shipped, sorted(size["widths"]), gram, size["longest"] or 0)
     found = s.select(*key, F.explode(slices("s")).alias("found")).select(*key, "found.*")
     return (found.join(keyed, "piece").where(F.col("slice").startswith(F.col("term")))
-            .select(*key, "list_name").distinct())
+            .select(*key, report).distinct())
 
 
 def flag_by_join(df: DataFrame, key: list[str], strings: Column, terms: DataFrame,

@@ -93,6 +93,7 @@ class Policy:
     paths: dict[str, set[str]] | None
     condition: Callable[[Condition], Column]
     large_terms: DataFrame | None = None
+    limits: BroadcastLimits | None = None
 
     @staticmethod
     def from_config(config: PluginConfig, bindings: dict[str, list[str]] | None, hook: str,
@@ -107,8 +108,8 @@ class Policy:
             specs = [s for s in config.specs if hook in s.hooks and s.valid]
         else:
             specs = active_specs(config.specs, hook)
-        lists = {s.name: config.word_list(s.name) for s in specs if s.name not in config.large}
-        large = [s.name for s in specs if s.name in config.large]
+        lists = config.fitting([s.name for s in specs])
+        large = [s.name for s in specs if s.name not in lists]
         large_terms = None
         if large:
             if plugins is None:
@@ -116,7 +117,7 @@ class Policy:
             large_terms = plugin_terms(plugins).where(F.col("list_name").isin(large))
         paths = plugin_paths(bindings) if bindings is not None else None
         condition = request_condition if hook == PROMPT_HOOK else tool_condition
-        return Policy(specs, lists, paths, condition, large_terms)
+        return Policy(specs, lists, paths, condition, large_terms, config.limits)
 
     @staticmethod
     def load(spark: SparkSession, plugins: DataFrame, routes: DataFrame | None, hook: str,
@@ -137,15 +138,16 @@ class Policy:
         Without ``deep`` (a payload whose strings are all top level, such as a map of
         arguments) every list sees ``flat`` and one matcher serves them all: one pass over the
         text per case mode."""
+        limits = self.limits or BroadcastLimits()
         if deep is None:
             lists = [self.lists[s.name] for s in self.specs if s.name in self.lists]
-            return Matcher(spark, lists, strategy=strategy).hits(flat) if lists else {}
+            return Matcher(spark, lists, strategy=strategy, limits=limits).hits(flat) if lists else {}
         out: dict[str, Column] = {}
         for is_deep, strings in ((False, flat), (True, deep)):
             group = [self.lists[s.name] for s in self.specs
                      if s.deep == is_deep and s.name in self.lists]
             if group:
-                out.update(Matcher(spark, group, strategy=strategy).hits(strings))
+                out.update(Matcher(spark, group, strategy=strategy, limits=limits).hits(strings))
         return out
 
     def _large_hits(self, df: DataFrame, key: list[str], flat: Column,
@@ -187,6 +189,33 @@ class Policy:
             scope_refs[s.name], hit_refs[s.name] = F.col(f"_scope{i}"), F.col(f"_hit{i}")
         return (df.withColumns(cols) if cols else df), scope_refs, hit_refs
 
+    def first_fields(self, spark: SparkSession, df: DataFrame, key: str, args: str = "args",
+                     route: Column | None = None) -> DataFrame:
+        """(``key``, fields) per row of ``df``: for each plugin in scope its name and the first key of the map ``args``, in
+        stored order, whose value hits its list (null when none does)."""
+        from textgate.functions.match import first_hits
+        from textgate.operators.large_lists import matching_keys
+
+        values = F.coalesce(F.map_values(args), F.array().cast("array<string>"))
+        limits = self.limits or BroadcastLimits()
+        first = first_hits(Matcher(spark, list(self.lists.values()), limits=limits), values)
+        large = [s for s in self.specs if s.name not in self.lists]
+        if large:
+            places = df.select(key, F.posexplode(values).alias("at", "value"))
+            found = reduce(DataFrame.unionByName, [
+                matching_keys(places, [key, "at"], F.array("value"), self.large_terms.where(F.col("list_name").isin(
+                    [s.name for s in large if s.case_sensitive == cs])), cs) for cs in (False, True)])
+            per_key = (found.groupBy(key, "list_name").agg((F.min("at") + 1).alias("at"))
+                       .groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("list_name", "at"))).alias("_large_hits")))
+            df = df.join(per_key, key, "left")
+            first |= {s.name: F.coalesce(F.try_element_at("_large_hits", F.lit(s.name)), F.lit(0)) for s in large}
+        scope = self.scopes(route)
+        keys = F.map_keys(args)
+        fields = F.array(*[
+            F.when(scope[s.name], F.struct(F.lit(s.name).alias("list_name"), F.get(keys, first[s.name] - 1)
+                                           .alias("first_blocked_field"))) for s in self.specs])
+        return df.select(key, F.filter(fields, lambda x: x.isNotNull()).alias("fields"))
+
     def temp_columns(self) -> list[str]:
         cols = [c for i in range(len(self.specs)) for c in (f"_scope{i}", f"_hit{i}")]
         return cols + (["_large_hits"] if self.large_terms is not None else [])

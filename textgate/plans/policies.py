@@ -179,6 +179,14 @@ def policy_scope(spark: SparkSession, base: str) -> DataFrame:
     return one.select("request_id", F.inline("scoped"))
 
 
+def screen_request_fields_by_plugin(spark: SparkSession, base: str, limits: BroadcastLimits | None = None) -> DataFrame:
+    """Per distinct request and active prompt-hook plugin in its scope: the first argument that the plugin's list hits, in
+    sent order, or null. All lists are tested in one pass over the arguments, whatever other plugins hit."""
+    policy = prompt_policy(spark, base, limits=limits)
+    rows = policy.first_fields(spark, _requests(spark, base), "request_id", route=F.col("route"))
+    return rows.dropDuplicates(["request_id"]).select("request_id", F.inline("fields"))
+
+
 def policy_scope_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per active prompt-hook plugin, zero counts included: distinct requests in scope and hits."""
     rows = policy_scope(spark, base)
@@ -216,11 +224,11 @@ def _all_lists(spark: SparkSession, base: str, limits: BroadcastLimits | None =
     config = plugin_config(spark, base, limits)
     specs = sorted((replace(s, conditions=()) for s in config.specs if s.valid),
                    key=lambda s: s.name)
-    lists = {s.name: config.word_list(s.name) for s in specs if s.name not in config.large}
-    large = [s.name for s in specs if s.name in config.large]
+    lists = config.fitting([s.name for s in specs])
+    large = [s.name for s in specs if s.name not in lists]
     large_terms = (plugin_terms(read_plugins(spark, base)).where(F.col("list_name").isin(large))
                    if large else None)
-    return Policy(specs, lists, None, request_condition, large_terms)
+    return Policy(specs, lists, None, request_condition, large_terms, config.limits)
 
 
 def _list_array(specs, hits: dict) -> F.Column:

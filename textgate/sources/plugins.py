@@ -15,7 +15,7 @@ collected to the driver only after their size is checked.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,6 +171,7 @@ class PluginConfig:
     raw_words: dict[str, tuple[str, ...]]
     lower_words: dict[str, tuple[str, ...]]
     large: set[str]
+    limits: BroadcastLimits = field(default_factory=BroadcastLimits)
 
     @staticmethod
     def load(plugins: DataFrame, limits: BroadcastLimits | None = None) -> "PluginConfig":
@@ -209,7 +210,7 @@ class PluginConfig:
         for s in specs:
             if not s.valid:
                 log.warning("plugin %s refused: its word list holds a null or empty term", s.name)
-        return PluginConfig(specs, raw, low, large)
+        return PluginConfig(specs, raw, low, large, limits)
 
     def spec(self, name: str) -> PluginSpec:
         for s in self.specs:
@@ -217,6 +218,18 @@ class PluginConfig:
                 return s
         raise KeyError(f"no plugin named {name!r}")
 
+    def fitting(self, names: list[str]) -> dict[str, WordList]:
+        """The lists of ``names`` that are within the broadcast bound together, smallest first: each case mode has one
+        automaton for all its lists. The others have to be matched with the distributed join."""
+        lists = sorted((self.word_list(n) for n in names if n not in self.large), key=lambda x: (len(x.terms), x.name))
+        pools, fit = {False: set(), True: set()}, {}
+        for words in lists:
+            pool = pools[words.case_sensitive] | set(words.terms)
+            if self.limits.admits(len(pool), sum(map(len, pool))):
+                pools[words.case_sensitive] = pool
+                fit[words.name] = words
+        return fit
+
     def word_list(self, name: str, case_sensitive: bool | None = None) -> WordList:
         """The normalised list of plugin ``name``; the kind's case rule unless overridden."""
         from textgate.functions.match import InvalidTermsError
