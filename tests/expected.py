@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import statistics
+import unicodedata
 from collections import Counter, defaultdict
 
 import model as M
@@ -472,7 +474,62 @@ def screen_traffic_log(base):
     return _counter(out)
 
 
+def _active_lists(base, hook=None):
+    return [(p["name"], M.norm_terms(p["config"]["words"], M.kind_cs(p["kind"])), M.kind_cs(p["kind"]))
+            for p in table(base, "guard_plugins") if p["mode"] != "disabled" and M.valid_words(p["config"]["words"])
+            and (hook is None or hook in p["hooks"])]
+
+
+def _starts(text, term):
+    return [i for i in range(len(text)) if text.startswith(term, i)]
+
+
+def _around(text, at, term):
+    def in_word(c):
+        return unicodedata.category(c)[0] in "LMN"
+
+    start, end = at, at + len(term)
+    while in_word(term[0]) and start and in_word(text[start - 1]):
+        start -= 1
+    while in_word(term[-1]) and end < len(text) and in_word(text[end]):
+        end += 1
+    return text[start:end]
+
+
+def terms_inside_words(base):
+    requests = {r["request_id"]: [v for v in M.args_values(r["args"]) if v is not None] for r in table(base, "prompt_requests")}
+    found = defaultdict(set)
+    for name, terms, cs in _active_lists(base):
+        for key, values in requests.items():
+            for text in values if cs else map(M.lc, values):
+                for t in terms:
+                    if t in text:
+                        for at in _starts(text, t):
+                            found[name, t, _around(text, at, t)].add(key)
+    return _counter((*k, len(v)) for k, v in found.items() if k[1] != k[2])
+
+
+def _bare(text):
+    kept = [c for c in unicodedata.normalize("NFKD", text) if unicodedata.category(c) not in ("Mn", "Cf")]
+    return re.sub("[\t-\r \x85\u1680\u2028\u2029]+", " ", "".join(kept).casefold())
+
+
+def disguised_term_hits(base):
+    requests = {r["request_id"]: [v for v in M.args_values(r["args"]) if v is not None] for r in table(base, "prompt_requests")}
+    bare = {k: [_bare(v) for v in values] for k, values in requests.items()}
+    out = []
+    for name, terms, cs in _active_lists(base, "prompt_pre_fetch"):
+        plain = {_bare(t) for t in terms} - {""}
+        for key, values in requests.items():
+            found = sorted(t for t in plain if any(t in v for v in bare[key]))
+            if not cs and found and not M.hits(values, terms):
+                out.append((key, name, found))
+    return _counter(out)
+
+
 EXPECTED = {
+    "terms_inside_words": terms_inside_words,
+    "disguised_term_hits": disguised_term_hits,
     "term_hit_counts": term_hit_counts,
     "shorten_word_lists": shorten_word_lists,
     "smallest_sufficient_lists": smallest_sufficient_lists,

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import diff, rows_of
 from textgate.functions.match import BroadcastLimits
+from textgate.functions.disguise import undisguised
+from textgate.operators.term_hits import places, widened
 from textgate.plans import policies, terms
 
 
-@pytest.mark.parametrize("job", [terms.term_hit_counts, terms.shorten_word_lists, policies.screen_request_fields_by_plugin,
+@pytest.mark.parametrize("job", [terms.term_hit_counts, terms.shorten_word_lists, terms.terms_inside_words,
+                                 terms.disguised_term_hits, policies.screen_request_fields_by_plugin,
                                  policies.list_hit_counts])
 @pytest.mark.parametrize("max_terms", [5, 60])  # beyond the bound: every list, and only the lists together
 def test_lists_beyond_the_bound(spark, sf0001, job, max_terms):
@@ -23,3 +28,29 @@ def test_no_term_hits_more_than_its_list(spark, odd):
     for r in terms.term_hit_counts(spark, odd).collect():
         assert r["request_hits"] <= lists[r["list_name"]]["request_hits"]
         assert r["tool_hits"] <= lists[r["list_name"]]["tool_hits"]
+
+
+@pytest.mark.parametrize("text, term, count, words", [
+    ("the agenda, nda", "nda", 2, {"agenda", "nda"}),
+    ("c++11 and xc++", "c++", 2, {"c++", "xc++"}),
+    ("xab-ab-abz", "ab-ab", 2, {"xab-ab", "ab-abz"}),
+    ("aaaa", "aa", 3, {"aaaa"}),
+    ("(a)b .b", ".b", 1, {".b"}),
+    ("x\\Ey \\E", "\\E", 2, {"\\Ey", "\\E"}),
+    ("\U0001d400ab ab", "ab", 2, {"\U0001d400ab", "ab"}),
+    ("1\nab\n", "\nab", 1, {"\nab"}),
+    ("none", "x", 0, set()),
+])
+def test_places_of_a_term(spark, text, term, count, words):
+    row = spark.createDataFrame([(text, term)], "s string, t string").select(
+        places(F.col("s"), F.col("t")), widened(F.col("s"), F.col("t"))).first()
+    assert row[0] == count
+    assert set(row[1]) == words
+
+
+def test_disguises_are_dropped():
+    # made-up spellings of one word
+    for text in ("\uff44\uff4f\uff58\uff58", "d\u00f3xx", "do\u200bxx", "DOXX"):
+        assert undisguised(text) == "doxx"
+    assert undisguised("a\u00a0 \u2003b\x1cc") == "a b\x1cc"
+    assert undisguised("\u00adStra\u00dfe") == "strasse"
