@@ -527,7 +527,18 @@ def disguised_term_hits(base):
     return _counter(out)
 
 
+def search_request_history(base):
+    words = {M.lc(t) for _, terms, _ in _active_lists(base) for t in terms}
+    out = []
+    for key, r in _distinct_requests(base).items():
+        for field, value in r["args"] or []:
+            text = M.lc(value or "")
+            out += [(key, M.day(r["received_at"]), field, t, len(_starts(text, t))) for t in words if t in text]
+    return _counter(out)
+
+
 EXPECTED = {
+    "search_request_history": search_request_history,
     "terms_inside_words": terms_inside_words,
     "disguised_term_hits": disguised_term_hits,
     "term_hit_counts": term_hit_counts,
