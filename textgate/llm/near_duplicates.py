@@ -4,9 +4,10 @@
    threshold) and the low two bits of 125 minima, packed. Documents with equal sets collapse to the one with the smallest id.
 2. Documents that agree on a whole band share a bucket. Each is held against the bucket's smallest id: packed bits
    estimate the similarity, corrected for chance agreement, and what may reach the threshold is confirmed on the sets.
-3. Links within a component cannot change it. So only documents whose buckets still span several components are
-   searched further, in blocks, and only pairs across components are compared. Each link found joins two components at
-   once, so a group of copies gives about as many links as it has members, never all its pairs.
+3. Links within a component cannot change it. So only buckets that still span several components are searched further. Their
+   packed bits show which components may hold a pair at the threshold; sets of components that nothing of the kind connects
+   are never compared. Within such a set only pairs across components are, in blocks. Each link found joins two components
+   at once, so a group of copies gives about as many links as it has members, never all its pairs.
 
 A pair at the threshold shares no band with a probability below 5e-7. Null texts and texts without words are
 linked with nothing. Rows that share an id count as one document; a row with a null id is kept and linked with nothing.
@@ -31,7 +32,8 @@ WORDS, PERCENT = 5, 85
 ROWS = 5
 #: Minima whose low bits are packed for the estimate.
 HASHES = 125
-BLOCK = 1000
+#: Documents compared at a time by their shingle sets, and by their packed bits.
+BLOCK, BITS_BLOCK = 1000, 4000
 #: The largest probability that a pair at the threshold shares no band.
 MISSED = 5e-7
 #: Pairs whose estimate is so many standard errors below the threshold are not compared.
@@ -155,6 +157,28 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _possible(members: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Pairs of components from two blocks of one bucket, enough to connect all whose packed bits may be ``percent`` alike."""
+    bits = np.frombuffer(b"".join(members["bits"]), U).reshape(-1, 4)
+    component, side = members["component"].to_numpy(), members["block"].to_numpy()
+    own, right, found = component.copy(), np.flatnonzero(side == side.max()), []
+    for i in np.flatnonzero(side == side.min()):
+        near = right[own[right] != own[i]]
+        near = near[estimated(bits[near], bits[i]) >= least_estimate(percent)]
+        if len(near):
+            joined, at = np.unique(own[near], return_index=True)
+            found += [(component[i], other) for other in component[near[at]]]
+            own[np.isin(own, joined)] = own[i]
+    return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+
+def _in_block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` dealt into as many blocks as ``blocks`` says, each once for every pair of blocks (low, high) it is in."""
+    return (members.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+
+
 def _across(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between two blocks of documents that join different components."""
     bits = np.frombuffer(b"".join(members["bits"]), U).reshape(-1, 4)
@@ -204,17 +228,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     placed = members.join(labels, F.col("doc_id") == labels["id"], "left").select(
         "bucket", "doc_id", "first", F.coalesce("component", "doc_id").alias("component"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    left = saved(placed.join(mixed.where("low < high"), "bucket").select("doc_id", "first", "component").distinct(),
-                 "mixed")
-    groups = components(left.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (left.select("doc_id", "component").distinct()
-             .join(groups.select(F.col("id").alias("doc_id"), F.col("component").alias("group")), "doc_id")
-             .join(sizes, "group").join(sets, "doc_id")
-             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.ceil(F.count("*") / BITS_BLOCK).cast("int").alias("blocks"))
+    left = saved(placed.join(mixed.where("low < high").select("bucket", "blocks"), "bucket").join(bits, "doc_id")
+                 .select("bucket", "blocks", "doc_id", "component", "bits"), "mixed")
+    possible = _in_block_pairs(left).groupBy("bucket", "low", "high").applyInPandas(
+        lambda members: _possible(members, percent), "a long, b long")
+    groups = components(possible.distinct()).select(F.col("id").alias("component"), F.col("component").alias("group"))
+    grouped = saved(left.select("doc_id", "component").distinct().join(groups, "component"), "grouped")
+    sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = _in_block_pairs(grouped.join(sizes, "group").join(sets, "doc_id"))
     more = dealt.groupBy("group", "low", "high").applyInPandas(
         lambda members: _across(members, percent), "a long, b long")
     labels = components(links.union(more))
