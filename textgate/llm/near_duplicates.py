@@ -232,14 +232,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                                          F.ceil(F.count("*") / BITS_BLOCK).cast("int").alias("blocks"))
     left = saved(placed.join(mixed.where("low < high").select("bucket", "blocks"), "bucket").join(bits, "doc_id")
                  .select("bucket", "blocks", "doc_id", "component", "bits"), "mixed")
-    possible = _in_block_pairs(left).groupBy("bucket", "low", "high").applyInPandas(
-        lambda members: _possible(members, percent), "a long, b long")
-    groups = components(possible.distinct()).select(F.col("id").alias("component"), F.col("component").alias("group"))
+    possible = saved(_in_block_pairs(left).groupBy("bucket", "low", "high").applyInPandas(
+        lambda members: _possible(members, percent), "a long, b long").distinct(), "possible")
+    groups = components(possible).select(F.col("id").alias("component"), F.col("component").alias("group"))
     grouped = saved(left.select("doc_id", "component").distinct().join(groups, "component"), "grouped")
     sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = _in_block_pairs(grouped.join(sizes, "group").join(sets, "doc_id"))
-    more = dealt.groupBy("group", "low", "high").applyInPandas(
-        lambda members: _across(members, percent), "a long, b long")
+    more = saved(dealt.groupBy("group", "low", "high").applyInPandas(
+        lambda members: _across(members, percent), "a long, b long"), "more-links")
     labels = components(links.union(more))
 
     joined = classes.join(labels, F.col("first") == labels["id"], "left").select(
