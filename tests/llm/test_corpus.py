@@ -98,6 +98,21 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         i: (len(sets[i]), smallest[i], smallest[i] == i) for i in sets}
 
 
+def test_near_duplicates_in_small_blocks(spark, monkeypatch):
+    """Links that no bucket's first document shows are found, whatever the sizes of blocks."""
+    rng = random.Random(5)
+    text = [str(rng.random()) for _ in range(300)]
+    rows = []
+    for i in range(40):  # each differs from the next in one word, and from far ones in many
+        text[(7 * i) % 300] = f"other{i}"
+        rows.append((100 - i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "BITS_BLOCK", 5)
+    assert whole == {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {61}
+
+
 def test_suffix_order():
     rng = random.Random(3)
     for _ in range(300):
