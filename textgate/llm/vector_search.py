@@ -2,7 +2,7 @@
 
 Vectors are held as whole numbers, floor(256 x) of each component. The impact of a component is the quantised size of
 its value. Every block of vectors is searched by posting segments of descending impact, for many queries at a time.
-What later segments can still add to a score is bounded by their impact. A query ends when that bound proves that only a
+What later segments can still add to a score is bounded by the lengths of what they hold. A query ends when that bound proves that only a
 few vectors may be among its best; these are scored again exactly.
 
 Vectors that are null or hold null or non-finite components take no part; only vectors of equal length are compared.
@@ -18,10 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SCALE, STEP = 256, 8
+#: Impacts are quantised by the number of binary digits: ``STEP`` digits more make the next impact.
+SCALE, STEP = 256, 3
 BLOCK, QUERY_BLOCK = 16_384, 2048
 #: Queries that are searched together, and how many vectors may be left for exact scoring.
-TURN, POSSIBLE = 256, 64
+TURN, POSSIBLE = 256, 512
+#: A block's best scores are first estimated from the best of this many groups of its vectors.
+GROUPS = 256
 
 
 class ImpactIndex:
@@ -29,23 +32,33 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors.astype(np.float64)  # whole numbers stay exact below 2**53
-        self._impacts = np.abs(vectors) // STEP
-
-    def _segment(self, impact: int) -> np.ndarray:
-        return np.where(self._impacts == impact, self.vectors, 0.0)
+        bits = np.frexp(np.abs(self.vectors))[1]
+        impacts = np.maximum(bits - 1, 0) // STEP
+        #: Each segment with the greatest length that a vector has in the segments after it.
+        self.segments: list[tuple[np.ndarray, float]] = []
+        for impact in np.unique(impacts)[::-1]:
+            rest = np.where(impacts < impact, self.vectors, 0.0)
+            length = float(np.sqrt(np.square(rest).sum(axis=1).max()))
+            self.segments.append((np.where(impacts == impact, self.vectors, 0.0), length))
+        self._narrow = [(part.astype(np.float32), length) for part, length in self.segments]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """(query id, vector id, score) of the ``k`` best of this block for each query."""
         queries = queries.astype(np.float64)
-        size, k = np.abs(queries).sum(axis=1), min(k, len(self.ids))
-        scores = np.where(query_ids[:, None] == self.ids, -np.inf, 0.0)
+        length, k = np.sqrt(np.square(queries).sum(axis=1)), min(k, len(self.ids))
+        most = np.abs(queries).sum(axis=1).max(initial=0) * np.abs(self.vectors).max(initial=0)
+        # sums and bounds below 2**24 are exact in half the width
+        kind, segments = (np.float32, self._narrow) if most < 2**21 else (np.float64, self.segments)
+        scores = np.where(query_ids[:, None] == self.ids, kind(-np.inf), kind(0))
+        starts = np.arange(0, len(self.ids), max(1, len(self.ids) // max(GROUPS, k)))
         active = np.arange(len(queries))
-        for impact in range(int(self._impacts.max(initial=0)), -1, -1):
-            scores += queries[active] @ self._segment(impact).T
-            left = size[active] * max(0, impact * STEP - 1)  # the most that is still missing from any score
-            bar = np.partition(scores, -k, axis=1)[:, -k] - 2 * left
-            possible = (scores >= bar[:, None]) & np.isfinite(scores)
-            proved = (np.count_nonzero(possible, axis=1) <= POSSIBLE) | (impact == 0)
+        for segment, rest in segments or [(self.vectors, 0.0)]:
+            scores += queries[active].astype(kind) @ segment.T.astype(kind, copy=False)
+            left = np.ceil(length[active] * rest * (1 + 1e-9))  # the most that is still missing from any score
+            # k groups of vectors have a score of at least this, so the k best have it too
+            bar = np.partition(np.maximum.reduceat(scores, starts, axis=1), -k, axis=1)[:, -k] - 2 * left
+            possible = scores >= np.maximum(bar, np.finfo(kind).min).astype(kind)[:, None]
+            proved = (np.count_nonzero(possible, axis=1) <= POSSIBLE) | (rest == 0)
             for row in np.flatnonzero(proved):
                 near, query = np.flatnonzero(possible[row]), active[row]
                 exact = self.vectors[near] @ queries[query]

@@ -251,16 +251,21 @@ def list_hit_counts(spark: SparkSession, base: str,
     """Per loadable list, zero counts included: distinct requests and tool calls it would hit
     if applied everywhere (tool calls scanned flat or deep by the list's kind)."""
     policy = _all_lists(spark, base, limits)
+
+    def totals(rows: DataFrame, name: str) -> DataFrame:
+        counts = [F.struct(F.lit(s.name).alias("list_name"), F.count_if(f"hit_{i}").alias(name))
+                  for i, s in enumerate(policy.specs)]
+        return rows.agg(F.array(*counts).alias("lists")).select(F.inline("lists"))
+
+    def flags(hits: dict) -> list[F.Column]:
+        return [hits[s.name].alias(f"hit_{i}") for i, s in enumerate(policy.specs)]
+
     reqs, _, req_hit = policy.with_columns(spark, _requests(spark, base), request_strings(),
                                            key=["request_id"])
-    per_req = (reqs.select("request_id", _list_array(policy.specs, req_hit).alias("lists"))
-               .dropDuplicates(["request_id"]).select(F.inline("lists"))
-               .groupBy("list_name").agg(F.count_if("blocked").alias("request_hits")))
+    per_req = totals(reqs.select("request_id", *flags(req_hit)).dropDuplicates(["request_id"]), "request_hits")
     calls, _, tool_hit = policy.with_columns(spark, _tools(spark, base), tool_strings(deep=False),
                                              tool_strings(deep=True), key=["invocation_id"])
-    per_tool = (calls.select(_list_array(policy.specs, tool_hit).alias("lists"))
-                .select(F.inline("lists"))
-                .groupBy("list_name").agg(F.count_if("blocked").alias("tool_hits")))
+    per_tool = totals(calls.select(*flags(tool_hit)), "tool_hits")
     loadable = read_plugins(spark, base).where(F.col("name").isin([s.name for s in policy.specs]))
     return (loadable.select(F.col("name").alias("list_name"))
             .join(per_req, "list_name", "left").join(per_tool, "list_name", "left")
