@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
+
 from compare import diff, rows_of
+from textgate.functions.match import BroadcastLimits
 from textgate.operators.history_index import add_requests, search
 
 SCHEMA = "request_id bigint, received_at timestamp, args map<string, string>"
@@ -47,3 +51,20 @@ def test_built_bit_by_bit(spark, tmp_dir):
         "append").parquet(f"{tmp_dir}/bits/texts/batch=cut/day=2024-01-01/part=0")
     want, got = found(spark, f"{tmp_dir}/once", f"{tmp_dir}/found-1"), found(spark, f"{tmp_dir}/bits", f"{tmp_dir}/found-2")
     assert got == want, diff(got, want)
+
+
+def test_index_grows_with_words_not_characters(spark, tmp_dir):
+    texts = [" ".join(f"word-number-{i}-{k}" for k in range(50)) for i in range(20)]
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    add_requests(spark, f"{tmp_dir}/index", spark.createDataFrame([(i, start, {"text": t}) for i, t in enumerate(texts)], SCHEMA))
+    stored = sum(pq.read_metadata(f).num_rows for f in glob.glob(f"{tmp_dir}/index/**/*.parquet", recursive=True))
+    assert stored <= 2 * 20 * 51 + 20 + 1  # words and their sizes, the texts, the name of the addition
+
+
+def test_white_space_and_lists_beyond_the_bound(spark, tmp_dir):
+    add_requests(spark, f"{tmp_dir}/index", requests(spark))
+    terms = spark.createDataFrame([(t,) for t in [*TERMS, " ", "\n", "the ", " a"]], "term string")
+    want = rows_of(search(spark, f"{tmp_dir}/index", terms, f"{tmp_dir}/found-0"))
+    got = rows_of(search(spark, f"{tmp_dir}/index", terms, f"{tmp_dir}/found-1", BroadcastLimits(max_terms=2)))
+    assert got == want, diff(got, want)
+    assert {(r[0], r[3]) for r in want} >= {(0, "the "), (0, " a"), (0, " "), (6, " "), (7, "\n"), (7, " "), (9, " a")}
